@@ -39,16 +39,16 @@ def parse_short_date(c: Column | str) -> Column:
         if "MMM" in pattern:
             # Month names are matched ignoring case, then title-cased to parse.
             text = F.initcap(s) if pattern == "MMM d, yyyy" else _title_month(s)
-            candidates.append(F.when(s.rlike(guard), F.try_to_date(text, F.lit(pattern))))
+            candidates.append(F.when(s.rlike(guard), F.try_to_date(text, pattern)))
         else:
-            candidates.append(F.when(s.rlike(guard), F.try_to_date(s, F.lit(pattern))))
+            candidates.append(F.when(s.rlike(guard), F.try_to_date(s, pattern)))
     two_digit = F.regexp_extract(s, r"^(\d{1,2})/(\d{1,2})/(\d{2})$", 3)
     widened = F.when(two_digit.cast("int") >= CENTURY_PIVOT, F.concat(F.lit("19"), two_digit)) \
         .otherwise(F.concat(F.lit("20"), two_digit))
     short_year = F.concat(F.regexp_extract(s, r"^(\d{1,2})/(\d{1,2})/", 1), F.lit("/"),
                           F.regexp_extract(s, r"^(\d{1,2})/(\d{1,2})/", 2), F.lit("/"), widened)
     candidates.insert(2, F.when(s.rlike(r"^\d{1,2}/\d{1,2}/\d{2}$"),
-                                F.try_to_date(short_year, F.lit("M/d/yyyy"))))
+                                F.try_to_date(short_year, "M/d/yyyy")))
     return F.coalesce(*candidates)
 
 
