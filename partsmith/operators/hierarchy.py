@@ -122,7 +122,8 @@ def family_models_of_parents(h: DataFrame, parent_col: str = "parent_cifa") -> D
     """``family_models`` for each distinct non-null, non-empty parent id."""
     parents = (h.where(F.col(parent_col).isNotNull() & (F.col(parent_col) != ""))
                .select(F.col(parent_col).alias("root_cifa")).distinct())
-    return parents.join(family_models(h), "root_cifa")
+    joined = parents.join(family_models(h), "root_cifa", "left")
+    return joined.withColumn("models", F.coalesce("models", F.array().cast("array<string>")))
 
 
 def _index_text(root: F.Column, models: F.Column) -> F.Column:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ..functions import address, dates, numbers, text
 from ..session import read_table
+from .sql_fragments import INT, NUM, STRIP, ZFILL, fill
 
 
 def format_text_market(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -140,3 +141,160 @@ def site_demand_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:
                      address.zip_code("address").alias("zip_code"))
     return (d.join(parts, d.site_id == parts["__site"], "left")
             .select("line_id", "site_id", "state", "zip_code"))
+
+
+# Demand-line columns and the upload-report headers they were read from.
+DEMAND_SOURCES = {"mfg_model": "Mfg Model", "quantity": "Qty", "unit_cost": "Unit Cost (USD)",
+                  "need_by_date": "Need By", "market": "Market", "item_description": "Item Description",
+                  "cifa_id": "CIFA ID"}
+
+
+def normalize_columns(df: DataFrame, rules: DataFrame, sources: dict[str, str],
+                      report_name: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Apply one report's rules to the columns of ``df`` in one projection.
+
+    ``sources`` maps each column of ``df`` to the report header it holds.
+    The report's rules (unused targets dropped, later rows winning) bind to
+    headers by folded name; each bound column becomes its target, with
+    ``<target>_Clean`` beside ``modelno`` and ``mfgname`` targets.  Only the
+    rule rows reach the driver.
+    """
+    from ..operators import reports as rep
+
+    chosen = (rep.select_report_rules(rules)
+              .where((F.col("report_key") == report_name.lower()) & ~F.col("is_new")
+                     & F.col("original_column_name").isNotNull()))
+    bound = {r["source_name"]: r for r in rep.effective_rules(
+        rules.join(chosen.select("rule_id"), "rule_id", "left_semi")).collect()}
+    out = [F.col(c) for c in keep]
+    for column, header in sources.items():
+        if column not in df.columns:
+            continue
+        r = bound.get(rep._fold(header))
+        if r is None or r["rule"] not in rep.EXACT_RULES:
+            continue
+        value = F.col(column).cast("string")
+        out.append(rep.apply_exact_rule(F.lit(r["rule"]), value).alias(r["target_name"]))
+        if r["rule"] in rep.COMPANION_RULES:
+            out.append(rep.companion_value(F.lit(r["rule"]), value)
+                       .alias(r["target_name"] + rep.COMPANION_SUFFIX))
+    return df.select(*out)
+
+
+def normalize_demand_lines(spark: SparkSession, tables_dir: str, report_name: str = "DCA Upload") -> DataFrame:
+    """Demand lines under the upload report's rules: model key, quantity,
+    price and need-by date, keyed by line and source row."""
+    d = read_table(spark, tables_dir, "demand_lines")
+    rules = read_table(spark, tables_dir, "column_rules")
+    return normalize_columns(d, rules, DEMAND_SOURCES, report_name,
+                             keep=("line_id", "source_file", "sheet_row"))
+
+
+# --- reference SQL (DuckDB), each stating one job's result ---------------------
+
+_PAD9 = "coalesce(" + fill(ZFILL, "replace(CAST(" + INT + " AS VARCHAR), '-', '')") + ", '')"
+_MODEL_KEY = "regexp_replace(lower({x}), '[^a-z0-9+=]', '', 'g')"
+_KEEP_ALNUM = "regexp_replace({x}, '[^A-Za-z0-9+=]', '', 'g')"
+_CLEAN_PART = ("lower(regexp_replace(regexp_replace(" + STRIP + ", '" + r"[\t\n\x0B\f\r\x{85}\p{Z}]+"
+               + "', ' ', 'g'), '[^\\p{L}\\p{N}_ ]', '', 'g'))")
+_ACCOUNTING = r"\(\$?[0-9,]+\.[0-9]{2}\)"
+
+FORMAT_TEXT_MARKET_SQL = ("SELECT line_id, market, " + fill(STRIP, "CAST(market AS VARCHAR)")
+                          + " AS market_text FROM demand_lines")
+LOWERCASE_MARKETS_SQL = "SELECT line_id, market, lower(market) AS market_lower FROM demand_lines"
+PARSE_QUANTITY_SQL = ("SELECT line_id, quantity, coalesce(" + fill(INT, "replace(quantity, ',', '')")
+                      + ", 0) AS quantity_value FROM demand_lines")
+COERCE_QUANTITY_SQL = ("SELECT line_id, quantity, coalesce(" + fill(INT, "quantity")
+                       + ", 0) AS quantity_value FROM demand_lines")
+PARSE_UNIT_COST_SQL = (
+    "SELECT line_id, unit_cost, coalesce(CAST(round_even(" + fill(NUM, "replace(replace(neg, '$', ''), ',', '')")
+    + ", 2) AS DOUBLE), 0.0) AS unit_cost_value FROM (SELECT line_id, unit_cost, CASE WHEN regexp_full_match(s, '"
+    + _ACCOUNTING + "') THEN '-' || regexp_replace(s, '^\\(|\\)$', '', 'g') ELSE s END AS neg "
+    "FROM (SELECT line_id, unit_cost, " + fill(STRIP, "unit_cost") + " AS s FROM demand_lines))")
+MODEL_KEYS_SQL = "SELECT line_id, mfg_model, " + fill(_MODEL_KEY, "mfg_model") + " AS model_key FROM demand_lines"
+MANUFACTURER_KEYS_SQL = ("SELECT row_ord, manufacturer_name, lower(regexp_replace(manufacturer_name, "
+                         "'[^A-Za-z0-9]', '', 'g')) AS manufacturer_key FROM catalog_items")
+PAD_CIFA_NUMBERS_SQL = "SELECT row_ord, cifa_number, " + fill(_PAD9, "cifa_number") + " AS cifa_pad9 FROM catalog_items"
+PAD_CROSS_REFERENCES_SQL = ("SELECT row_ord, cross_reference, " + fill(ZFILL, "cross_reference")
+                            + " AS cross_reference_pad FROM catalog_items")
+STRIP_ALTERNATE_SUFFIX_SQL = (
+    "SELECT row_ord, primary_alternate_cifa, CASE WHEN s IS NULL OR lower(s) = 'nan' THEN '' "
+    "ELSE regexp_replace(s, '^(\\p{Nd}+)\\.0$', '\\1') END AS alternate_tono "
+    "FROM (SELECT row_ord, primary_alternate_cifa, " + fill(STRIP, "primary_alternate_cifa") + " AS s FROM unmapped_items)")
+KEEP_ALNUM_ITEM_IDS_SQL = "SELECT item_id, " + fill(_KEEP_ALNUM, "item_id") + " AS item_alnum FROM price_list"
+CLEAN_REQUEST_PART_NUMBERS_SQL = ("SELECT request_id, mfg_part_number, " + fill(_CLEAN_PART, "mfg_part_number")
+                                  + " AS part_clean FROM part_requests")
+CLEAN_REQUEST_DESCRIPTIONS_SQL = (
+    "SELECT request_id, item_description, CASE WHEN item_description IS NULL THEN NULL ELSE "
+    "array_to_string(list_transform(string_split(" + fill(_CLEAN_PART, "item_description") + ", ' '), "
+    "lambda t: CASE WHEN t IN ('the', 'a', 'an', 'and', 'or', 'in') THEN '' ELSE t END), ' ') END "
+    "AS description_clean FROM part_requests")
+COMPOSITE_INDEX_CATALOG_SQL = (
+    "SELECT row_ord, CASE WHEN mfg_part_number IS NULL THEN NULL ELSE " + fill(_MODEL_KEY, "mfg_part_number")
+    + " || chr(10) || " + fill(_PAD9, "cifa_number") + " END AS \"INDEX\" FROM catalog_items")
+CHAINED_INDEX_CATALOG_SQL = (
+    "SELECT row_ord, CASE WHEN mfg_part_number IS NULL OR cifa_number IS NULL THEN NULL ELSE lower("
+    + fill(_KEEP_ALNUM, "mfg_part_number") + ") || '|' || " + fill(ZFILL, "cifa_number")
+    + " END AS \"index\" FROM catalog_items")
+
+# Dates: each accepted form's year, month and day, in trial order.
+_MONTHS = "['jan','feb','mar','apr','may','jun','jul','aug','sep','oct','nov','dec']"
+_DATE_FORMS = (
+    (r"^(\d{4})-(\d{1,2})-(\d{1,2})$", "y1", "m2", "d3"),
+    (r"^(\d{1,2})/(\d{1,2})/(\d{4})$", "y3", "m1", "d2"),
+    (r"^(\d{1,2})/(\d{1,2})/(\d{2})$", "yy3", "m1", "d2"),
+    (r"^(\d{4})/(\d{1,2})/(\d{1,2})$", "y1", "m2", "d3"),
+    (r"^(\d{4})(\d{2})(\d{2})$", "y1", "m2", "d3"),
+    (r"^(?i)(\d{1,2})-(jan|feb|mar|apr|may|jun|jul|aug|sep|oct|nov|dec)-(\d{4})$", "y3", "mon2", "d1"),
+    (r"^(?i)(jan|feb|mar|apr|may|jun|jul|aug|sep|oct|nov|dec) (\d{1,2}), (\d{4})$", "y3", "mon1", "d2"),
+)
+
+
+def _date_part(pattern: str, spec: str) -> str:
+    kind, group = spec[:-1], spec[-1]
+    g = f"regexp_extract(t, '{pattern}', {group})"
+    if kind == "mon":
+        return f"list_position({_MONTHS}, lower({g}))"
+    if kind == "yy":
+        return f"(CASE WHEN TRY_CAST({g} AS INT) >= 69 THEN 1900 ELSE 2000 END + TRY_CAST({g} AS INT))"
+    return f"TRY_CAST({g} AS INT)"
+
+
+def _date_candidate(pattern: str, y: str, m: str, d: str) -> str:
+    yy, mm, dd = _date_part(pattern, y), _date_part(pattern, m), _date_part(pattern, d)
+    return (f"CASE WHEN regexp_matches(t, '{pattern}') THEN CASE WHEN {mm} BETWEEN 1 AND 12 AND {dd} >= 1 "
+            f"THEN CASE WHEN {dd} <= day(last_day(make_date({yy}, {mm}, 1))) THEN make_date({yy}, {mm}, {dd}) "
+            f"END END END")
+
+
+FORMAT_NEED_BY_DATE_SQL = (
+    "SELECT line_id, need_by_date, strftime(coalesce("
+    + ", ".join(_date_candidate(*f) for f in _DATE_FORMS)
+    + "), '%m/%d/%Y') AS need_by FROM (SELECT line_id, need_by_date, regexp_replace("
+    + fill(STRIP, "need_by_date")
+    + ", '(?i) [0-9]{1,2}:[0-9]{2}(:[0-9]{2})?( ?[AP]M)?$', '') AS t FROM demand_lines)")
+
+# Address parts; a word character is a letter, mark, decimal digit, letter
+# number, connector or joiner, as for Unicode word boundaries.
+_W = r"[\p{L}\p{M}\p{Nd}\p{Nl}\p{Pc}\x{200C}\x{200D}]"
+_NW = r"[^\p{L}\p{M}\p{Nd}\p{Nl}\p{Pc}\x{200C}\x{200D}]"
+_WS1 = r"[\t\n\x0B\f\r\x{85}\p{Z}]"
+_STATES = ("AL|AK|AZ|AR|CA|CO|CT|DE|FL|GA|HI|ID|IL|IN|IA|KS|KY|LA|ME|MD|MA|MI|MN|MS|MO|MT|NE|NV|NH|NJ|NM|NY|"
+           "NC|ND|OH|OK|OR|PA|RI|SC|SD|TN|TX|UT|VT|VA|WA|WV|WI|WY|DC")
+_STREET_RE = r"\p{Nd}+" + _WS1 + "[A-Z][a-z]+" + _WS1 + "[A-Z][a-z]+"
+_CITY_RE = "[A-Z][a-z]+(?:" + _WS1 + "[A-Z][a-z]+)*"
+_STATE_RE = "(?:^|" + _NW + ")(" + _STATES + ")(?:$|" + _NW + ")"
+_ZIP_RE = "(?:^|" + _NW + r")(\p{Nd}{5}(?:-\p{Nd}{4})?)(?:$|" + _NW + ")"
+
+
+def _first(pattern: str, group: int, x: str = "address") -> str:
+    return f"CASE WHEN regexp_matches({x}, '{pattern}') THEN regexp_extract({x}, '{pattern}', {group}) END"
+
+
+EXTRACT_SITE_ADDRESSES_SQL = (
+    "SELECT site_id, " + _first(_STREET_RE, 0) + " AS street, " + _first(_CITY_RE, 0) + " AS city, "
+    + _first(_STATE_RE, 1) + " AS state, " + _first(_ZIP_RE, 1) + " AS zip_code FROM site_addresses")
+SITE_DEMAND_ADDRESSES_SQL = (
+    "SELECT d.line_id, d.site_id, s.state, s.zip_code FROM demand_lines d LEFT JOIN (SELECT site_id, "
+    + _first(_STATE_RE, 1) + " AS state, " + _first(_ZIP_RE, 1) + " AS zip_code FROM site_addresses) s "
+    "ON d.site_id = s.site_id")

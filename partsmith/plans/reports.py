@@ -469,3 +469,17 @@ def normalize_named_report(spark: SparkSession, tables_dir: str, report_name: st
     path = out_path or new_output_path(spark, "normalize_named_report")
     return normalize_named_files(_files(spark, tables_dir),
                                  read_table(spark, tables_dir, "column_rules"), report_name, path)
+
+
+# --- reference SQL (DuckDB), each stating one job's result ---------------------
+
+LIST_REPORT_FILES_SQL = (
+    "SELECT path, CASE WHEN contains(path, '/') THEN regexp_extract(path, '^(.*)/[^/]*$', 1) ELSE '' END "
+    "AS folder, regexp_extract(path, '([^/]*)$', 1) AS file_name, CASE lower(regexp_extract("
+    "regexp_extract(path, '([^/]*)$', 1), '(\\.[^.]*)$', 1)) WHEN '.csv' THEN 'csv' WHEN '.xlsx' THEN 'xlsx' "
+    "ELSE 'unsupported' END AS reader FROM report_files")
+_PY_STRIP = "regexp_replace({x}, '^[\\t\\n\\x0B\\f\\r\\x1c-\\x1f\\x{85}\\p{Z}]+|[\\t\\n\\x0B\\f\\r\\x1c-\\x1f\\x{85}\\p{Z}]+$', '', 'g')"
+SELECT_REPORT_RULES_SQL = (
+    "SELECT rule_id, lower(report_name) AS report_key, original_column_name, desired_standard_name, "
+    "coalesce(lower(" + _PY_STRIP.replace("{x}", "is_new_field") + ") = 'yes', false) AS is_new, derived_from, "
+    "format_notes FROM column_rules WHERE lower(desired_standard_name) IS DISTINCT FROM 'not used'")
