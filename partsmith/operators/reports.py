@@ -15,6 +15,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from ..functions import dates, numbers, text
 from ..session import broadcast_if_small
@@ -42,7 +43,7 @@ def _fold(name: str | None) -> str | None:
     return unicodedata.normalize("NFKD", name).encode("ascii", "ignore").decode("ascii").strip().lower()
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def fold_name(names: pd.Series) -> pd.Series:
     """NFKD-decompose, drop non-ASCII, strip, lower: the name rules bind to."""
     return names.map(_fold, na_action="ignore")

@@ -8,12 +8,13 @@ import sys
 import pytest
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
+sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
 
 
 @pytest.fixture(scope="session")
 def spark():
     from partsmith.session import build_session
-    session = build_session(master="local[4]", app_name="partsmith-tests", shuffle_partitions=4)
+    session = build_session(master="local[*]", app_name="partsmith-tests", shuffle_partitions=8)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
@@ -23,3 +24,15 @@ def spark():
 def data_dir():
     """Folder holding the sf0.001, sf0.01 and sf0.1 table folders."""
     return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def small_tables(data_dir):
+    return os.path.join(data_dir, "sf0.01")
+
+
+def values(spark, fn, inputs, dtype="string"):
+    """Apply a Column function to a one-column table of ``inputs``, in order."""
+    rows = [(i, v) for i, v in enumerate(inputs)]
+    df = spark.createDataFrame(rows, f"i int, v {dtype}")
+    return [r[0] for r in df.orderBy("i").select(fn("v")).collect()]
