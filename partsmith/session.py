@@ -13,7 +13,8 @@ OUTPUT_DIR_CONF = "partsmith.output.dir"
 
 def build_session(master: str | None = None, app_name: str = "partsmith",
                   shuffle_partitions: int | None = None,
-                  extra_conf: dict[str, str] | None = None) -> SparkSession:
+                  extra_conf: dict[str, str] | None = None,
+                  driver_memory: str | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings these jobs assume.
 
     ANSI mode stays on; every parse in the library uses ``try_`` forms.
@@ -36,6 +37,9 @@ def build_session(master: str | None = None, app_name: str = "partsmith",
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if driver_memory:
+        # In local mode the driver JVM runs every task, so this is the heap.
+        conf["spark.driver.memory"] = driver_memory
     conf.update(extra_conf or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
