@@ -158,3 +158,17 @@ def warn_unknown_rules(roles: DataFrame, limit: int = 20) -> list[tuple]:
         _log.warning("column %r has unknown rule %r; it is neither processed nor ignored",
                      row["column_name"], row["rule"])
     return [tuple(r) for r in bad]
+
+
+def _snake(name: str) -> str:
+    return name.strip().lower().replace(" ", "_").replace("(", "").replace(")", "")
+
+
+def snake_case_columns(df: DataFrame) -> DataFrame:
+    """Rename every column: stripped, lower-cased, spaces to '_', parentheses removed."""
+    return df.toDF(*[_snake(c) for c in df.columns])
+
+
+def fold_columns(df: DataFrame) -> DataFrame:
+    """Rename every column to its folded form (NFKD, ASCII only, stripped, lower)."""
+    return df.toDF(*[_fold(c) for c in df.columns])

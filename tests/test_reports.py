@@ -144,3 +144,9 @@ def test_normalize_report_folder(spark, tmp_path):
     assert processed[3]["Quantity"] == "0" and processed[3]["ItemNo"] == ""
     ignored = spark.read.parquet(str(tmp_path / "out/ignored")).select("column_name").distinct().collect()
     assert [r.column_name for r in ignored] == ["extra"]
+
+
+def test_dataframe_header_renaming(spark):
+    df = spark.createDataFrame([(1, 2, 3)], "`Unit Cost (USD)` int, ` Item Name ` int, `Café No` int")
+    assert rep.snake_case_columns(df).columns == ["unit_cost_usd", "item_name", "café_no"]
+    assert rep.fold_columns(df).columns == ["unit cost (usd)", "item name", "cafe no"]
