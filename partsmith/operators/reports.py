@@ -62,15 +62,19 @@ def snake_name(c: Column) -> Column:
 def header_names(cells: DataFrame, header_row: Column | int = 1) -> DataFrame:
     """``(path, position, column_name)`` of each file's header row.
 
-    An empty header cell becomes ``Unnamed: N`` (N its zero-based position);
-    a name equal to an earlier one of the same file gets ``.1``, ``.2`` in
-    column order.  ``header_row`` is a row number or a column of ``cells``.
+    Every column position that holds a cell anywhere in the file gets a
+    name.  An empty or absent header cell becomes ``Unnamed: N`` (N its
+    zero-based position); a name equal to an earlier one of the same file
+    gets ``.1``, ``.2`` in column order.  ``header_row`` is a row number or
+    a column of ``cells``.
     """
     hr = F.lit(header_row) if isinstance(header_row, int) else header_row
-    head = cells.where(F.col("row_number") == hr)
-    named = head.withColumn(
-        "base", F.when(F.col("value") == "", F.concat(F.lit("Unnamed: "), F.col("position").cast("string")))
-        .otherwise(F.col("value")))
+    head = cells.where(F.col("row_number") == hr).select("path", "position", F.col("value").alias("head"))
+    positions = cells.select("path", "position").distinct()
+    named = positions.join(head, ["path", "position"], "left").withColumn(
+        "base", F.when(F.coalesce(F.col("head"), F.lit("")) == "",
+                       F.concat(F.lit("Unnamed: "), F.col("position").cast("string")))
+        .otherwise(F.col("head")))
     w = Window.partitionBy("path", "base").orderBy("position")
     k = F.row_number().over(w) - 1
     return named.select("path", "position", F.when(k == 0, F.col("base"))

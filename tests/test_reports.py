@@ -89,7 +89,8 @@ def test_csv_headers_and_cells(spark):
 
 
 def test_workbooks_consolidate_and_header_rows(spark, tmp_path):
-    one = make_xlsx([[["Part", "Qty", "", "Part"], ["A-1", 3, None, "x"], [None, None], ["B-2", 1.5, "n", ""]]])
+    one = make_xlsx([[["Part", "Qty", "", "Part"], ["A-1", 3, None, "x"], [None, None],
+                      ["B-2", 1.5, "n", "", "beyond"]]])
     two = make_xlsx([[["H"], ["v"]], [["H"], ["w"]]])
     late = make_xlsx([[["Report"], [None], ["a", "b", 3], ["Part", "Qty", "Cost", 1], ["x", 1, 2]]])
     df = files_table(spark, [("w/one.xlsx", one), ("w/copy.XLSX", one), ("w/two.xlsx", two),
@@ -98,7 +99,7 @@ def test_workbooks_consolidate_and_header_rows(spark, tmp_path):
     written, status = jobs.consolidate_workbook_files(df, str(tmp_path / "combined"))
     got = sorted(tuple(r) for r in written.collect())
     want_one = [(2, "Part", "A-1"), (2, "Qty", "3"), (2, "Part.1", "x"), (4, "Part", "B-2"),
-                (4, "Qty", "1.5"), (4, "Unnamed: 2", "n")]
+                (4, "Qty", "1.5"), (4, "Unnamed: 2", "n"), (4, "Unnamed: 4", "beyond")]
     assert [g for g in got if g[0] == "w/one.xlsx"] == sorted(("w/one.xlsx",) + w for w in want_one)
     assert [g for g in got if g[0] == "w/copy.XLSX"] == sorted(("w/copy.XLSX",) + w for w in want_one)
     st = {r.path: r.status for r in status.collect()}
