@@ -19,7 +19,7 @@ from ..functions import dates, numbers, text
 from ..operators import reports as rep
 from ..session import broadcast_if_small, cut_lineage, new_output_path, read_table
 from ..sinks.tables import write_table
-from ..sources.decode import FAILED, LOADED, SKIPPED, decode_cells
+from ..sources.decode import LOADED, SKIPPED, decode_cells
 from ..sources.files import classify_files, list_report_files as _list_files
 
 _log = logging.getLogger(__name__)
@@ -44,6 +44,17 @@ def _status(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.col("status").isNotNull()).select("path", "sheet_count", "status", "reason")
 
 
+def _log_problems(status: DataFrame, kind: str, sample: int = 100) -> None:
+    """Log the number of skipped and failed files and a sample of them; the
+    full list stays in the status table."""
+    bad = status.where(F.col("status") != LOADED)
+    n = bad.count()
+    if n:
+        _log.warning("%d %s files were skipped or failed; see the status table", n, kind)
+    for row in bad.limit(sample).collect():
+        _log.warning("%s %s %s: %s", kind, row["path"], row["status"], row["reason"])
+
+
 def list_report_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each report file's folder, file name and reader chosen by extension."""
     return _list_files(_files(spark, tables_dir))
@@ -182,13 +193,13 @@ def consolidate_workbook_files(files: DataFrame, out_path: str) -> tuple[DataFra
 
     ``out_path`` must lie outside the scanned folder, so a rerun never reads
     its own output.  Nothing is written when no workbook qualifies.  Skipped
-    and failed workbooks are logged with their reasons.  Returns the written
-    table read back (or None) and the status table.
+    and failed workbooks are logged with their reasons (a sample), and the
+    status of every workbook is written to ``<out_path>_status``.  Returns
+    the written table read back (or None) and the status table.
     """
     cells, status = workbook_cells(files)
-    problems = status.where(F.col("status") != LOADED).collect()
-    for row in problems:
-        _log.warning("workbook %s %s: %s", row["path"], row["status"], row["reason"])
+    status = write_table(status, out_path + "_status")
+    _log_problems(status, "workbook")
     if cells.isEmpty():
         _log.warning("no valid one-sheet workbook found; nothing written")
         return None, status
@@ -315,9 +326,9 @@ def normalize_report_folder(files: DataFrame, rules: DataFrame, out_path: str) -
     for name, df in (("processed", wide), ("ignored", parts["ignored"]), ("raw", parts["raw"])):
         (df.repartition("source_file").sortWithinPartitions("source_file", "row_number")
          .write.mode("errorifexists").parquet(f"{out_path}/{name}"))
-    for row in status.where(F.col("status") == FAILED).collect():
-        _log.warning("report %s failed: %s", row["path"], row["reason"])
-    return write_table(status, f"{out_path}/status")
+    written = write_table(status, f"{out_path}/status")
+    _log_problems(written, "report")
+    return written
 
 
 def normalize_report_files(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
