@@ -37,7 +37,8 @@ COMPANION_SUFFIX = "_Clean"
 _PY_EDGE_SPACE = r"(?U)^[\s\x{1c}-\x{1f}]+|[\s\x{1c}-\x{1f}]+$"
 
 
-def _fold(name: str | None) -> str | None:
+def fold_text(name: str | None) -> str | None:
+    """The folded form of one name: NFKD, ASCII only, stripped, lower-cased."""
     if name is None:
         return None
     return unicodedata.normalize("NFKD", name).encode("ascii", "ignore").decode("ascii").strip().lower()
@@ -46,7 +47,7 @@ def _fold(name: str | None) -> str | None:
 @F.pandas_udf(StringType())
 def fold_name(names: pd.Series) -> pd.Series:
     """NFKD-decompose, drop non-ASCII, strip, lower: the name rules bind to."""
-    return names.map(_fold, na_action="ignore")
+    return names.map(fold_text, na_action="ignore")
 
 
 def py_strip(c: Column) -> Column:
@@ -175,4 +176,4 @@ def snake_case_columns(df: DataFrame) -> DataFrame:
 
 def fold_columns(df: DataFrame) -> DataFrame:
     """Rename every column to its folded form (NFKD, ASCII only, stripped, lower)."""
-    return df.toDF(*[_fold(c) for c in df.columns])
+    return df.toDF(*[fold_text(c) for c in df.columns])

@@ -170,7 +170,7 @@ def normalize_columns(df: DataFrame, rules: DataFrame, sources: dict[str, str],
     for column, header in sources.items():
         if column not in df.columns:
             continue
-        r = bound.get(rep._fold(header))
+        r = bound.get(rep.fold_text(header))
         if r is None or r["rule"] not in rep.EXACT_RULES:
             continue
         value = F.col(column).cast("string")
