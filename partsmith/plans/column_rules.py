@@ -149,35 +149,52 @@ DEMAND_SOURCES = {"mfg_model": "Mfg Model", "quantity": "Qty", "unit_cost": "Uni
                   "cifa_id": "CIFA ID"}
 
 
+def bind_report_rules(rules: DataFrame, report_name: str) -> dict[str, tuple[str, str | None]]:
+    """``{folded source name: (target, rule)}`` for one report's column rules.
+
+    Rows of other reports, new fields and targets named 'not used' (any
+    case) are left out; for a repeated source the highest ``rule_id`` wins.
+    The rule table is small and fixed, so its rows are read on the driver.
+    """
+    from ..operators import reports as rep
+
+    rows = (rules.where(F.lower("report_name") == report_name.lower())
+            .select("rule_id", "original_column_name", "desired_standard_name", "rule", "is_new_field")
+            .collect())
+    bound: dict[str, tuple[str, str | None]] = {}
+    for r in sorted(rows, key=lambda r: r["rule_id"]):
+        target = r["desired_standard_name"]
+        if r["original_column_name"] is None or (target is not None and target.lower() == "not used"):
+            continue
+        if (r["is_new_field"] or "").strip().lower() == "yes":
+            continue
+        bound[rep.fold_text(r["original_column_name"])] = (target, r["rule"].lower() if r["rule"] else None)
+    return bound
+
+
 def normalize_columns(df: DataFrame, rules: DataFrame, sources: dict[str, str],
                       report_name: str, keep: tuple[str, ...] = ()) -> DataFrame:
     """Apply one report's rules to the columns of ``df`` in one projection.
 
     ``sources`` maps each column of ``df`` to the report header it holds.
-    The report's rules (unused targets dropped, later rows winning) bind to
-    headers by folded name; each bound column becomes its target, with
-    ``<target>_Clean`` beside ``modelno`` and ``mfgname`` targets.  Only the
-    rule rows reach the driver.
+    The report's rules (see :func:`bind_report_rules`) bind to headers by
+    folded name; each bound column becomes its target, with
+    ``<target>_Clean`` beside ``modelno`` and ``mfgname`` targets.
     """
     from ..operators import reports as rep
 
-    chosen = (rep.select_report_rules(rules)
-              .where((F.col("report_key") == report_name.lower()) & ~F.col("is_new")
-                     & F.col("original_column_name").isNotNull()))
-    bound = {r["source_name"]: r for r in rep.effective_rules(
-        rules.join(chosen.select("rule_id"), "rule_id", "left_semi")).collect()}
+    bound = bind_report_rules(rules, report_name)
     out = [F.col(c) for c in keep]
     for column, header in sources.items():
-        if column not in df.columns:
+        if column not in df.columns or rep.fold_text(header) not in bound:
             continue
-        r = bound.get(rep.fold_text(header))
-        if r is None or r["rule"] not in rep.EXACT_RULES:
+        target, rule = bound[rep.fold_text(header)]
+        if rule not in rep.EXACT_RULES:
             continue
         value = F.col(column).cast("string")
-        out.append(rep.apply_exact_rule(F.lit(r["rule"]), value).alias(r["target_name"]))
-        if r["rule"] in rep.COMPANION_RULES:
-            out.append(rep.companion_value(F.lit(r["rule"]), value)
-                       .alias(r["target_name"] + rep.COMPANION_SUFFIX))
+        out.append(rep.apply_exact_rule(F.lit(rule), value).alias(target))
+        if rule in rep.COMPANION_RULES:
+            out.append(rep.companion_value(F.lit(rule), value).alias(target + rep.COMPANION_SUFFIX))
     return df.select(*out)
 
 
