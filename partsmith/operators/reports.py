@@ -60,19 +60,24 @@ def snake_name(c: Column) -> Column:
     return F.translate(F.replace(F.lower(py_strip(c)), F.lit(" "), F.lit("_")), "()", "")
 
 
-def header_names(cells: DataFrame, header_row: Column | int = 1) -> DataFrame:
+def header_names(cells: DataFrame, header_row: Column | int = 1,
+                 extend_to_data: bool = False) -> DataFrame:
     """``(path, position, column_name)`` of each file's header row.
 
-    Every column position that holds a cell anywhere in the file gets a
-    name.  An empty or absent header cell becomes ``Unnamed: N`` (N its
-    zero-based position); a name equal to an earlier one of the same file
-    gets ``.1``, ``.2`` in column order.  ``header_row`` is a row number or
-    a column of ``cells``.
+    An empty header cell becomes ``Unnamed: N`` (N its zero-based
+    position); a name equal to an earlier one of the same file gets ``.1``,
+    ``.2`` in column order.  With ``extend_to_data`` every column position
+    that holds a cell anywhere in the file is named, an absent header cell
+    too, as sheets are read; otherwise only the header row's own fields
+    are, as a CSV header record is.  ``header_row`` is a row number or a
+    column of ``cells``.
     """
     hr = F.lit(header_row) if isinstance(header_row, int) else header_row
     head = cells.where(F.col("row_number") == hr).select("path", "position", F.col("value").alias("head"))
-    positions = cells.select("path", "position").distinct()
-    named = positions.join(head, ["path", "position"], "left").withColumn(
+    if extend_to_data:
+        positions = cells.select("path", "position").distinct()
+        head = positions.join(head, ["path", "position"], "left")
+    named = head.withColumn(
         "base", F.when(F.coalesce(F.col("head"), F.lit("")) == "",
                        F.concat(F.lit("Unnamed: "), F.col("position").cast("string")))
         .otherwise(F.col("head")))

@@ -181,7 +181,7 @@ def workbook_cells(files: DataFrame) -> tuple[DataFrame, DataFrame]:
                                   F.lit(" sheets"))).otherwise(F.col("reason")))
     good = status.where(F.col("status") == LOADED).select("path")
     cells = _cells(decoded).join(good, "path", "left_semi")
-    names = rep.header_names(cells, 1)
+    names = rep.header_names(cells, 1, extend_to_data=True)
     body = cells.where((F.col("row_number") > 1) & (F.col("value") != ""))
     out = (body.join(names, ["path", "position"])
            .select(F.col("path").alias("source_file"), "row_number", "column_name", "value"))
@@ -230,7 +230,7 @@ def report_cells(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     status = _status(decoded)
     good = status.where(F.col("status") == LOADED).select("path")
     cells = _cells(decoded).join(good, "path", "left_semi")
-    names = rep.header_names(cells, 1)
+    names = rep.header_names(cells, 1, extend_to_data=True)
     rows = cells.where(F.col("row_number") > 1).select("path", "row_number").distinct()
     grid = rows.join(broadcast_if_small(names), "path")
     values = cells.select("path", "row_number", "position",
@@ -446,7 +446,7 @@ def normalize_named_files(files: DataFrame, rules: DataFrame, report_name: str,
     decoded = cut_lineage(_decoded(files, ("csv", "xlsx")))
     good = _status(decoded).where(F.col("status") == LOADED).select("path")
     cells = _cells(decoded).join(good, "path", "left_semi")
-    names = rep.header_names(cells, 1)
+    names = rep.header_names(cells, 1, extend_to_data=True)
     chained = rep.select_report_rules(rules)
     mine = (report_of_files(names, chained)
             .where(F.col("report_key") == report_name.lower()).select("path"))
