@@ -76,6 +76,8 @@ def test_csv_headers_and_cells(spark):
     assert snake[("r/ok.csv", 0)] == "qty" and snake[("r/ok.csv", 1)] == "qty.1"
     assert snake[("r/ok.csv", 2)] == "unnamed:_2" and snake[("r/ok.csv", 4)] == "unit_cost_usd"
     assert ("r/latin.csv", 0) not in snake
+    # A title row is the header record: later, wider records add no names.
+    assert snake[("r/wide.csv", 0)] == "title_only" and ("r/wide.csv", 1) not in snake
     folded = {r.position: r.name for r in names.where("path = 'r/ok.csv'")
               .select("position", rep.fold_name(F.col("column_name")).alias("name")).collect()}
     assert folded[3] == "cafe no"
