@@ -218,11 +218,16 @@ def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def decode_cells(files: DataFrame, partitions: int | None = None) -> DataFrame:
     """Long cells and per-file status rows of classified report files.
 
-    ``files`` needs ``path``, ``content`` and ``reader``.  Files are spread
-    over tasks by a hash of their path first, so that one task never decodes
-    a whole folder.  Status rows have null ``row_number``.
+    ``files`` needs ``path``, ``content`` and ``reader``.  A folder scan
+    already spreads files over many tasks, and then the bytes are decoded
+    where they were read.  Only an input with fewer partitions than the
+    cluster's parallelism (a small stored table of files) is first spread
+    by a hash of the path, so that one task never decodes a whole folder.
+    Status rows have null ``row_number``.
     """
     spark = files.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    spread = files.select("path", "content", "reader").repartition(n, "path")
-    return spread.mapInPandas(_decode_batches, CELL_SCHEMA)
+    n = partitions or spark.sparkContext.defaultParallelism
+    selected = files.select("path", "content", "reader")
+    if selected.rdd.getNumPartitions() < n:
+        selected = selected.repartition(n, "path")
+    return selected.mapInPandas(_decode_batches, CELL_SCHEMA)

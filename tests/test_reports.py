@@ -153,3 +153,13 @@ def test_dataframe_header_renaming(spark):
     df = spark.createDataFrame([(1, 2, 3)], "`Unit Cost (USD)` int, ` Item Name ` int, `Café No` int")
     assert rep.snake_case_columns(df).columns == ["unit_cost_usd", "item_name", "café_no"]
     assert rep.fold_columns(df).columns == ["unit cost (usd)", "item name", "cafe no"]
+
+
+def test_scan_report_folder_relative_paths(spark, tmp_path):
+    from partsmith.sources.files import scan_report_folder
+    root = tmp_path / "up root"
+    (root / "a+b c" / "é").mkdir(parents=True)
+    (root / "a+b c" / "é" / "x.CSV").write_bytes(b"A,B\n1,2\n")
+    (root / "top.txt").write_bytes(b"t")
+    got = {r.path: bytes(r.content) for r in scan_report_folder(spark, str(root)).collect()}
+    assert got == {"a+b c/é/x.CSV": b"A,B\n1,2\n", "top.txt": b"t"}
