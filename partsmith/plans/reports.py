@@ -37,7 +37,7 @@ def _decoded(files: DataFrame, readers: tuple[str, ...] | None = None) -> DataFr
 
 
 def _cells(decoded: DataFrame) -> DataFrame:
-    return decoded.where(F.col("status").isNull()).drop("status", "reason")
+    return decoded.where(F.col("status").isNull()).drop("status", "reason", "content_hash")
 
 
 def _status(decoded: DataFrame) -> DataFrame:
@@ -63,14 +63,17 @@ def list_report_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 def file_status(files: DataFrame) -> DataFrame:
     """Per file: reader, status (loaded, skipped, failed), reason, sheet count
     and the first other path with identical bytes, if any."""
-    classified = classify_files(files).withColumn("content_hash", F.sha2("content", 256))
-    status = _status(decode_cells(classified))
-    w = Window.partitionBy("content_hash")
-    first_path = F.min("path").over(w)
-    dup = (classified.select("path", "reader", "content_hash")
-           .withColumn("same_bytes_as", F.when(first_path != F.col("path"), first_path))
-           .drop("content_hash"))
-    return dup.join(status, "path", "left")
+    classified = classify_files(files)
+    # The decoder hashes each file's bytes, so they are read once; the
+    # copies of one file meet in a partial aggregate, never in one task.
+    status = cut_lineage(decode_cells(classified).where(F.col("status").isNotNull())
+                         .select("path", "sheet_count", "status", "reason", "content_hash"))
+    first = status.groupBy("content_hash").agg(F.min("path").alias("first_path"))
+    listed = classified.select("path", "reader")
+    with_dup = (status.join(first, "content_hash")
+                .withColumn("same_bytes_as", F.when(F.col("first_path") != F.col("path"), F.col("first_path")))
+                .drop("content_hash", "first_path"))
+    return listed.join(with_dup, "path", "left")
 
 
 def report_file_status(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 Each file is one unit of work: ``mapInPandas`` hands a task a batch of
 ``(path, content)`` rows and the task emits one row per cell,
 ``(path, row_number, position, value, is_string)``, plus one status row per
-file saying whether it decoded and why not.  Everything after decoding
+file saying whether it decoded and why not, with the SHA-256 of its bytes.  Everything after decoding
 (header names, null tokens, rule binding, pivots) is ordinary Spark work on
 the cell table, so it is partitioned and shuffled like any other table.
 
@@ -20,6 +20,7 @@ written).  Sheet order follows the workbook part.
 from __future__ import annotations
 
 import csv
+import hashlib
 import io
 import posixpath
 import re
@@ -31,7 +32,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 
 CELL_SCHEMA = ("path string, sheet_count int, row_number bigint, position int, "
-               "value string, is_string boolean, status string, reason string")
+               "value string, is_string boolean, status string, reason string, content_hash string")
 
 LOADED = "loaded"
 FAILED = "failed"
@@ -52,7 +53,8 @@ class _Rows:
     def __init__(self) -> None:
         self.cols: dict[str, list] = {k: [] for k in
                                       ("path", "sheet_count", "row_number", "position",
-                                       "value", "is_string", "status", "reason")}
+                                       "value", "is_string", "status", "reason", "content_hash")}
+        self.digest: str | None = None
 
     def cell(self, path, sheets, row, pos, value, is_string):
         c = self.cols
@@ -64,6 +66,7 @@ class _Rows:
         c["is_string"].append(is_string)
         c["status"].append(None)
         c["reason"].append(None)
+        c["content_hash"].append(None)
 
     def status(self, path, sheets, status, reason):
         c = self.cols
@@ -75,6 +78,7 @@ class _Rows:
         c["is_string"].append(None)
         c["status"].append(status)
         c["reason"].append(reason)
+        c["content_hash"].append(self.digest)
 
     def __len__(self) -> int:
         return len(self.cols["path"])
@@ -85,7 +89,9 @@ class _Rows:
         df["row_number"] = df["row_number"].astype("Int64")
         df["position"] = df["position"].astype("Int32")
         df["is_string"] = df["is_string"].astype("boolean")
+        digest = self.digest
         self.__init__()
+        self.digest = digest
         return df
 
 
@@ -201,6 +207,7 @@ def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     out = _Rows()
     for batch in batches:
         for path, content, reader in zip(batch["path"], batch["content"], batch["reader"]):
+            out.digest = hashlib.sha256(bytes(content)).hexdigest()
             if posixpath.basename(path).startswith(LOCK_PREFIX):
                 out.status(path, None, SKIPPED, "office lock file")
             elif reader == "csv":
