@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ..functions import address, dates, numbers, text
 from ..session import read_table
-from .sql_fragments import INT, NUM, STRIP, ZFILL, fill
+from .sql_fragments import CLEAN_DESCRIPTION, CLEAN_TEXT, INT, NUM, STRIP, ZFILL, fill
 
 
 def format_text_market(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -212,8 +212,6 @@ def normalize_demand_lines(spark: SparkSession, tables_dir: str, report_name: st
 _PAD9 = "coalesce(" + fill(ZFILL, "replace(CAST(" + INT + " AS VARCHAR), '-', '')") + ", '')"
 _MODEL_KEY = "regexp_replace(lower({x}), '[^a-z0-9+=]', '', 'g')"
 _KEEP_ALNUM = "regexp_replace({x}, '[^A-Za-z0-9+=]', '', 'g')"
-_CLEAN_PART = ("lower(regexp_replace(regexp_replace(" + STRIP + ", '" + r"[\t\n\x0B\f\r\x{85}\p{Z}]+"
-               + "', ' ', 'g'), '[^\\p{L}\\p{N}_ ]', '', 'g'))")
 _ACCOUNTING = r"\(\$?[0-9,]+\.[0-9]{2}\)"
 
 FORMAT_TEXT_MARKET_SQL = ("SELECT line_id, market, " + fill(STRIP, "CAST(market AS VARCHAR)")
@@ -239,13 +237,10 @@ STRIP_ALTERNATE_SUFFIX_SQL = (
     "ELSE regexp_replace(s, '^(\\p{Nd}+)\\.0$', '\\1') END AS alternate_tono "
     "FROM (SELECT row_ord, primary_alternate_cifa, " + fill(STRIP, "primary_alternate_cifa") + " AS s FROM unmapped_items)")
 KEEP_ALNUM_ITEM_IDS_SQL = "SELECT item_id, " + fill(_KEEP_ALNUM, "item_id") + " AS item_alnum FROM price_list"
-CLEAN_REQUEST_PART_NUMBERS_SQL = ("SELECT request_id, mfg_part_number, " + fill(_CLEAN_PART, "mfg_part_number")
+CLEAN_REQUEST_PART_NUMBERS_SQL = ("SELECT request_id, mfg_part_number, " + fill(CLEAN_TEXT, "mfg_part_number")
                                   + " AS part_clean FROM part_requests")
-CLEAN_REQUEST_DESCRIPTIONS_SQL = (
-    "SELECT request_id, item_description, CASE WHEN item_description IS NULL THEN NULL ELSE "
-    "array_to_string(list_transform(string_split(" + fill(_CLEAN_PART, "item_description") + ", ' '), "
-    "lambda t: CASE WHEN t IN ('the', 'a', 'an', 'and', 'or', 'in') THEN '' ELSE t END), ' ') END "
-    "AS description_clean FROM part_requests")
+CLEAN_REQUEST_DESCRIPTIONS_SQL = ("SELECT request_id, item_description, " + fill(CLEAN_DESCRIPTION, "item_description")
+                                  + " AS description_clean FROM part_requests")
 COMPOSITE_INDEX_CATALOG_SQL = (
     "SELECT row_ord, CASE WHEN mfg_part_number IS NULL THEN NULL ELSE " + fill(_MODEL_KEY, "mfg_part_number")
     + " || chr(10) || " + fill(_PAD9, "cifa_number") + " END AS \"INDEX\" FROM catalog_items")

@@ -21,6 +21,15 @@ ZFILL = ("(CASE WHEN {x} IS NULL THEN NULL WHEN length({x}) >= 9 THEN {x} "
          "WHEN substring({x}, 1, 1) IN ('+', '-') THEN substring({x}, 1, 1) || lpad(substring({x}, 2), 8, '0') "
          "ELSE lpad({x}, 9, '0') END)")
 
+# Clean a part number or name: strip, collapse white space, keep letters,
+# digits, '_' and spaces, lower-case.
+CLEAN_TEXT = ("lower(regexp_replace(regexp_replace(" + STRIP + ", '" + WS + "+', ' ', 'g'), "
+              "'[^\\p{L}\\p{N}_ ]', '', 'g'))")
+# CLEAN_TEXT, then the whole words the, a, an, and, or, in removed.
+CLEAN_DESCRIPTION = ("CASE WHEN {x} IS NULL THEN NULL ELSE array_to_string(list_transform(string_split("
+                     + CLEAN_TEXT + ", ' '), lambda t: CASE WHEN t IN ('the', 'a', 'an', 'and', 'or', 'in') "
+                     "THEN '' ELSE t END), ' ') END")
+
 
 def fill(fragment: str, x: str) -> str:
     """The fragment applied to the SQL expression ``x``."""
