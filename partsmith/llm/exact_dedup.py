@@ -22,8 +22,12 @@ from pyspark.sql import functions as F
 from partsmith.llm.tables import materialize
 from partsmith.session import new_output_path, read_table
 
-STATE_PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+#: Keep state on disk, and don't reserve space ahead for each of many small stores.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 DIGEST_SCHEMA = "doc_id bigint, file string, row bigint, digest binary"
 
@@ -53,15 +57,17 @@ def update_digest_state(spark: SparkSession, landing: str, state_dir: str) -> Da
     arrivals = spark.readStream.schema(DIGEST_SCHEMA).parquet(landing)
     state = arrivals.groupBy("digest").agg(F.max(F.struct("doc_id", "file", "row")).alias("keeper"),
                                            F.count(F.lit(1)).alias("copies"))
-    before = spark.conf.get(STATE_PROVIDER_CONF)
-    spark.conf.set(STATE_PROVIDER_CONF, ROCKSDB_PROVIDER)
+    before = {name: spark.conf.get(name, None) for name in STATE_SETTINGS}
+    for name, value in STATE_SETTINGS.items():
+        spark.conf.set(name, value)
     try:
         stream = (state.writeStream.outputMode("update").foreachBatch(save)
                   .option("checkpointLocation", f"{state_dir}/checkpoint")
                   .trigger(availableNow=True).start())
         stream.awaitTermination()
     finally:
-        spark.conf.set(STATE_PROVIDER_CONF, before)
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
     updates = spark.read.schema("digest binary, keeper struct<doc_id: bigint, file: string, row: bigint>, "
                                 "copies bigint").parquet(f"{state_dir}/updates/*")
     # The count of a digest only grows, so its largest update is its latest.
