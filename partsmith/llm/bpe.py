@@ -21,7 +21,7 @@ DEFAULT_FILE = "byte_bpe_50k.json"
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Encodings remembered per Python worker, and the longest chunk worth remembering.
-REMEMBERED_CHUNKS = 400_000
+REMEMBERED_CHUNKS = 300_000
 REMEMBERED_LENGTH = 40
 
 

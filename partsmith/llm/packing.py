@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import functools
 import heapq
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -23,7 +23,6 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from partsmith.llm.bpe import ChunkMemo, chunks, load_encoding, split_special, tokenizer_file
 from partsmith.llm.tables import materialize, whole_text
@@ -54,12 +53,14 @@ def token_bytes(text: str, path: str) -> bytes:
 def token_pieces(docs: DataFrame, tokenizer: str | None = None, capacity: int = CAPACITY) -> DataFrame:
     """Tokenize whole texts, end each with the end token, and cut those longer than ``capacity``.
 
-    Returns ``doc_id, piece, start, length, token_ids``; ``token_ids`` holds
-    little-endian unsigned 32-bit numbers.  All pieces of a cut document are
-    full but the first.  Null and empty texts give a piece of the end token alone.
+    Returns ``doc_id, piece, start, length, block, nth, token_ids``.  All pieces
+    of a cut document are full but the first.  ``block`` is the task that cut
+    the piece and ``nth`` its number among the pieces of its length there;
+    ``token_ids`` holds little-endian unsigned 32-bit numbers.  Null and empty
+    texts give a piece of the end token alone.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        path = tokenizer_file(tokenizer)
+        path, block, seen = tokenizer_file(tokenizer), TaskContext.get().partitionId(), Counter()
         for batch in batches:
             for low in range(0, len(batch), 500):
                 rows = []
@@ -70,13 +71,16 @@ def token_pieces(docs: DataFrame, tokenizer: str | None = None, capacity: int =
                     ends = range((total - 1) % capacity + 1, total + 1, capacity)
                     for piece, end in enumerate(ends):
                         start = max(0, end - capacity) if piece else 0
-                        rows.append((doc_id, piece, start, end - start, ids[4 * start:4 * end]))
+                        rows.append((doc_id, piece, start, end - start, block, seen[end - start], ids[4 * start:4 * end]))
+                        seen[end - start] += 1
                 yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)],
-                                      ["doc_id", "piece", "start", "length", "token_ids"])
+                                      ["doc_id", "piece", "start", "length", "block", "nth", "token_ids"])
+        _id_memo(path).clear()  # an idle worker must not hold on to it
 
-    types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary()]
+    types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.binary()]
     return (docs.select(F.col("doc_id").cast("bigint"), whole_text())
-            .mapInArrow(cut, "doc_id bigint, piece int, start bigint, length bigint, token_ids binary"))
+            .mapInArrow(cut, "doc_id bigint, piece int, start bigint, length bigint, block int, nth bigint, "
+                              "token_ids binary"))
 
 
 @dataclass
@@ -148,26 +152,15 @@ def plan_sequences(counts: dict[int, int], capacity: int = CAPACITY) -> list[Pla
 
 
 def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
-    """Give every piece a place: its columns plus ``sequence_id`` and ``offset``.
+    """Give every piece from ``token_pieces`` its ``sequence_id`` and ``offset``, which replace ``block`` and ``nth``.
 
-    ``pieces`` has a ``length`` from 1 to ``capacity``; the table is written
-    once, so that every piece keeps its number.
+    The pieces are written once, so that their numbers hold.
     """
-    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen, block = np.zeros(capacity + 1, np.int64), TaskContext.get().partitionId()
-        for batch in batches:
-            lengths = pd.Series(batch.column("length").to_numpy())
-            nth = seen[lengths] + lengths.groupby(lengths).cumcount().to_numpy()
-            seen += np.bincount(lengths, minlength=capacity + 1)
-            yield pa.record_batch([*batch.columns, np.full(len(batch), block, np.int32), nth],
-                                  [*batch.schema.names, "_block", "_nth"])
-
-    schema = StructType([*pieces.schema.fields, StructField("_block", IntegerType()), StructField("_nth", LongType())])
-    numbered = materialize(pieces.mapInArrow(number, schema), "token_pieces")
-
-    per_block = numbered.groupBy("_block", "length").agg(F.count(F.lit(1)).alias("_pieces"))
-    earlier = Window.partitionBy("length").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    before = per_block.select("_block", "length", F.coalesce(F.sum("_pieces").over(earlier), F.lit(0)).alias("_before"))
+    numbered = materialize(pieces, "token_pieces")
+    per_block = numbered.groupBy("block", "length").agg(F.count(F.lit(1)).alias("pieces"))
+    earlier = Window.partitionBy("length").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    before = materialize(per_block.select("block", "length", F.coalesce(F.sum("pieces").over(earlier), F.lit(0))
+                                          .alias("before")), "pieces_before")
     # At most one count for each length up to the capacity.
     counts = {r["length"]: r["n"] for r in numbered.groupBy("length").agg(F.count(F.lit(1)).alias("n")).collect()}
 
@@ -183,9 +176,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
         return pd.DataFrame({"sequence_id": sequence[at] + nth // stack[at],
                              "offset": offset[at] + nth % stack[at] * lengths.to_numpy()})
 
-    placed = numbered.join(before, ["_block", "length"]).withColumn(
-        "_place", find_place("length", F.col("_before") + F.col("_nth")))
-    return placed.select(*pieces.columns, "_place.sequence_id", "_place.offset")
+    placed = numbered.join(before, ["block", "length"]).withColumn("place", find_place("length", F.col("before") + F.col("nth")))
+    return placed.select(*(c for c in pieces.columns if c not in ("block", "nth")), "place.sequence_id", "place.offset")
 
 
 def packed_sequences(packed: DataFrame) -> DataFrame:
@@ -209,4 +201,5 @@ def best_fit_packing(spark: SparkSession, tables_dir: str) -> DataFrame:
 def pack_with_checksums(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
     """Like ``pack_documents``, but with ``ids_crc32`` in place of the token ids."""
     pieces = token_pieces(docs, tokenizer)
-    return pack_pieces(pieces.select("doc_id", "piece", "start", "length", F.crc32("token_ids").alias("ids_crc32")))
+    return pack_pieces(pieces.select("doc_id", "piece", "start", "length", "block", "nth",
+                                     F.crc32("token_ids").alias("ids_crc32")))
