@@ -8,8 +8,8 @@ one before it, the template rewrites history, and its spans can't be trusted.
 
 from __future__ import annotations
 
+import functools
 import itertools
-import os.path
 import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -39,7 +39,13 @@ def unescape(text: str) -> str:
 
 def marked_turns(turns: list[Turn]) -> str:
     """The default template: every turn between marks, headed by its role."""
-    return "".join(f"{TURN_START}{escape(_one_line(role))}\n{escape(text)}{TURN_END}" for role, text in turns)
+    return "".join([_marked(role, text) for role, text in turns])
+
+
+@functools.lru_cache(maxsize=4096)
+def _marked(role: str, text: str) -> str:
+    """One marked turn; remembered, since a turn is rendered again with every later one."""
+    return f"{TURN_START}{escape(_one_line(role))}\n{escape(text)}{TURN_END}"
 
 
 def _one_line(role: str) -> str:
@@ -53,6 +59,18 @@ def read_turns(formatted: str) -> list[Turn]:
             for role, _, text in turns]
 
 
+def _shared_start(one: str, other: str) -> int:
+    """How many characters two texts have in common at their start."""
+    low, high = 0, min(len(one), len(other))
+    while low < high:
+        middle = (low + high + 1) // 2
+        if one[low:middle] == other[low:middle]:
+            low = middle
+        else:
+            high = middle - 1
+    return low
+
+
 @dataclass
 class Rendered:
     """A formatted conversation; ``spans`` has (start, end) of each turn's text inside it."""
@@ -72,7 +90,7 @@ def render(turns: list[Turn], template: Template = marked_turns) -> Rendered:
     for at, (role, _) in enumerate(turns):
         now = template(turns[:at + 1])
         one, other = (template([*turns[:at], (role, probe)]) for probe in ("a", "b"))
-        head = len(os.path.commonprefix([one, other]))
+        head = _shared_start(one, other)
         rewrites |= not now.startswith(before) or now[:head] != one[:head]
         spans.append((head, len(now) - (len(one) - head - 1)))
         before = now
