@@ -13,7 +13,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     ``links`` has two bigint columns ``a, b``; direction, repeated links and
     links of a node to itself don't matter.  Returns ``node, component`` for
-    each node with a link to another one.
+    each linked node but the smallest of each component.
 
     A round hangs every node's larger neighbours, then the rest, below its
     smallest neighbour.  Rounds grow with the logarithm of the longest path.
