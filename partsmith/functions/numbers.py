@@ -3,8 +3,8 @@
 Numbers are read from text by one strict pattern: optional sign, digits with
 an optional point and fraction (or a point and digits), and an optional
 exponent.  Text outside it (currency signs, ``12f``, ``inf``, ``nan``) does not
-parse.  Parsing goes through ``decimal(38,18)`` so truncation is exact for the
-whole signed 64-bit range.
+parse.  Whole parts are taken from the text itself, so they may have any
+number of digits; only numbers with an exponent go through ``decimal(38,18)``.
 """
 
 from __future__ import annotations
@@ -26,6 +26,20 @@ def _to_decimal(s: Column) -> Column:
     return F.when(s.rlike(NUMBER_PATTERN), s.try_cast("decimal(38,18)"))
 
 
+def whole_part(c: Column | str) -> Column:
+    """Text of the trimmed number truncated toward zero, without leading zeros.
+
+    Null if the text is no number, or if an exponent takes it out of the
+    range of ``decimal(38,18)``.
+    """
+    s = strip(_col(c))
+    digits = F.regexp_extract(s, r"^[+-]?0*([0-9]*)", 1)
+    plain = F.when(digits == "", "0").when(s.startswith("-"), F.concat(F.lit("-"), digits)).otherwise(digits)
+    value = _to_decimal(s)
+    scaled = F.when(value >= 0, F.floor(value)).otherwise(F.ceil(value)).cast("string")
+    return F.when(s.rlike(NUMBER_PATTERN), F.when(s.rlike("[eE]"), scaled).otherwise(plain))
+
+
 def parse_decimal(c: Column | str) -> Column:
     """Decimal value of the trimmed text, or null when it is not a number."""
     return _to_decimal(strip(_col(c)))
@@ -34,7 +48,7 @@ def parse_decimal(c: Column | str) -> Column:
 def parse_integer(c: Column | str) -> Column:
     """Trimmed text read as a number and truncated toward zero; null if unreadable
     or outside the signed 64-bit range."""
-    return parse_decimal(c).try_cast("bigint")
+    return whole_part(c).try_cast("bigint")
 
 
 def parse_whole_number(c: Column | str) -> Column:
@@ -70,7 +84,7 @@ def pad_numeric_id(c: Column | str) -> Column:
 
     Null or unreadable values give ''.
     """
-    digits = F.regexp_replace(parse_integer(c).cast("string"), "-", "")
+    digits = F.regexp_replace(whole_part(c), "-", "")
     return F.coalesce(zero_pad(digits, ID_WIDTH), F.lit(""))
 
 
@@ -95,4 +109,5 @@ def parse_price(c: Column | str) -> Column:
                      F.concat(F.lit("-"), F.regexp_replace(s, r"^\(|\)$", ""))).otherwise(s)
     bare = F.translate(negated, "$,", "")
     value = F.bround(_to_decimal(bare), 2).cast("double")
-    return F.coalesce(value, F.lit(0.0))
+    large = F.when(bare.rlike(NUMBER_PATTERN), bare.try_cast("double"))  # beyond the decimal type, cents don't matter
+    return F.coalesce(value, large, F.lit(0.0))

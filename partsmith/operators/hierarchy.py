@@ -60,7 +60,7 @@ def resolve_roots(h: DataFrame, id_col: str = "cifa", parent_col: str = "parent_
                    F.col("link") == F.col("id"), "left")
              .select("cifa",
                      F.when(F.col("usable"), F.col("link")).otherwise(F.col("cifa")).alias("target"),
-                     F.when(F.col("usable"), F.lit(1)).otherwise(F.lit(0)).alias("dist"),
+                     F.when(F.col("usable"), F.lit(1)).otherwise(F.lit(0)).cast("bigint").alias("dist"),
                      (~F.col("usable") | F.col("has_row").isNull()).alias("done")))
     state = cut_lineage(first)
     n_ids = state.count()
@@ -78,6 +78,8 @@ def resolve_roots(h: DataFrame, id_col: str = "cifa", parent_col: str = "parent_
                           (F.col("dist") + F.col("t_dist")).alias("dist"),
                           F.col("t_done").alias("done")))
         jumped = cut_lineage(jumped)
+        if jumped.where("done").isEmpty():
+            break  # a chain ending in a root has ids at every depth, so only cycles are left
         done_parts.append(jumped.where("done"))
         pending = cut_lineage(jumped.where("NOT done"))
         state = cut_lineage(_union_all(done_parts).unionByName(pending))

@@ -12,21 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.numbers import NUMBER_PATTERN, zero_pad
-from ..functions.text import strip
+from ..functions.numbers import whole_part, zero_pad
 
 MAPPED = "cross_reference"
 UNMAPPED = "unmapped"
 DESCRIPTION = "description"
 
 
-def _truncated_integer_text(c):
-    """Text of a number truncated toward zero, or null if it is not a number."""
-    value = F.when(c.rlike(NUMBER_PATTERN), c.try_cast("decimal(38,18)"))
-    whole = F.when(value >= 0, F.floor(value)).otherwise(F.ceil(value))
-    return whole.cast("string")
-
-
 def combine_mapped_unmapped(mapped: DataFrame, unmapped: DataFrame, *,
                             alternate_col: str = "primary_alternate_cifa",
                             ) -> tuple[DataFrame, DataFrame]:
@@ -40,9 +32,7 @@ def combine_mapped_unmapped(mapped: DataFrame, unmapped: DataFrame, *,
     unmapped rows whose alternate id is not a number go to quarantine with
     the value and a reason, and are not combined.
     """
-    alt = strip(F.col(alternate_col))
-    digits = _truncated_integer_text(alt)
-    padded = zero_pad(digits)
+    padded = zero_pad(whole_part(alternate_col))
     staged = unmapped.withColumn("__padded", padded)
     quarantine = (staged.where(F.col(alternate_col).isNotNull() & F.col("__padded").isNull())
                   .drop("__padded")

@@ -19,14 +19,15 @@ from ..sinks.tables import write_table
 from .matching import similar_records
 
 
-def combined_catalog(spark: SparkSession, tables_dir: str, *, clean: bool = True) -> DataFrame:
-    """Active mapped and unmapped items, labelled, optionally with cleaned text."""
-    c = cat.drop_inactive(read_table(spark, tables_dir, "catalog_items"))
-    u = cat.drop_inactive(read_table(spark, tables_dir, "unmapped_items"))
+def combined_catalog(spark: SparkSession, tables_dir: str, *, clean: bool = True,
+                     active_only: bool = False) -> tuple[DataFrame, DataFrame]:
+    """(mapped and unmapped items, labelled; unmapped items whose alternate id is not a number)."""
+    c, u = read_table(spark, tables_dir, "catalog_items"), read_table(spark, tables_dir, "unmapped_items")
+    if active_only:
+        c, u = cat.drop_inactive(c), cat.drop_inactive(u)
     if clean:
         c, u = cat.clean_catalog(c), cat.clean_catalog(u)
-    combined, _ = res.combine_mapped_unmapped(c, u)
-    return combined
+    return res.combine_mapped_unmapped(c, u)
 
 
 def similarity_groups(combined: DataFrame) -> DataFrame:
@@ -45,27 +46,36 @@ def parent_mapping_of(combined: DataFrame) -> DataFrame:
 
 def catalog_parent_mapping(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each non-parent member of a similarity group mapped to its group's parent."""
-    return parent_mapping_of(combined_catalog(spark, tables_dir))
+    return parent_mapping_of(combined_catalog(spark, tables_dir)[0])
 
 
 def apply_cross_references(spark: SparkSession, tables_dir: str,
                            out_path: str | None = None) -> DataFrame:
-    """The combined catalog with cross-references rewritten to elected parents.
+    """The whole catalog with cross-references rewritten to elected parents.
 
     Matching runs on cleaned text; the written table keeps the items' own
-    text.  Rows outside the mapping get a null cross-reference.
+    text.  Rows outside the mapping get a null cross-reference.  Unmapped
+    items whose alternate id is not a number take no part in the matching;
+    they are written too, with null ``mapped_source`` and the ``reason``.
     """
-    raw = cut_lineage(combined_catalog(spark, tables_dir, clean=False))
-    cleaned = cat.clean_catalog(raw)
-    mapping = parent_mapping_of(cleaned)
-    out = res.apply_cross_references(raw, mapping)
+    combined, refused = combined_catalog(spark, tables_dir, clean=False)
+    raw = cut_lineage(combined)
+    mapping = parent_mapping_of(cat.clean_catalog(raw))
+    out = res.apply_cross_references(raw, mapping).unionByName(
+        refused.withColumn("cross_reference", F.lit(None).cast("string")), allowMissingColumns=True)
     return write_table(out, out_path or new_output_path(spark, "apply_cross_references"))
 
 
 def resolve_duplicate_parts(spark: SparkSession, tables_dir: str,
                             out_path: str | None = None) -> DataFrame:
-    """The full chain, returning the cleaned, labelled and re-referenced catalog."""
-    combined = cut_lineage(combined_catalog(spark, tables_dir))
+    """The full chain over active items, returning the cleaned, labelled and re-referenced catalog.
+
+    Items whose alternate id is not a number are written, with the reason, to
+    a table beside the result, at the same path with the ending ``-quarantine``.
+    """
+    path = out_path or new_output_path(spark, "resolve_duplicate_parts")
+    combined, refused = combined_catalog(spark, tables_dir, active_only=True)
+    write_table(refused, f"{path}-quarantine")
+    combined = cut_lineage(combined)
     mapping = parent_mapping_of(combined)
-    out = res.apply_cross_references(combined, mapping)
-    return write_table(out, out_path or new_output_path(spark, "resolve_duplicate_parts"))
+    return write_table(res.apply_cross_references(combined, mapping), path)

@@ -24,6 +24,7 @@ import hashlib
 import io
 import posixpath
 import re
+import sys
 import zipfile
 from collections.abc import Iterator
 from xml.etree import ElementTree
@@ -97,6 +98,7 @@ class _Rows:
 
 def csv_records(content: bytes) -> list[list[str]]:
     """Non-blank records of a UTF-8 CSV file (raises UnicodeDecodeError)."""
+    csv.field_size_limit(sys.maxsize)  # a field may be as long as the file
     text = content.decode("utf-8")
     if text.startswith("\ufeff"):
         text = text[1:]
@@ -169,7 +171,7 @@ def _decode_xlsx(path: str, content: bytes, out: _Rows) -> None:
         part, n_sheets = _first_sheet(z)
         shared = _shared_strings(z)
         sheet_xml = z.open(part)
-    except (zipfile.BadZipFile, KeyError, ValueError, ElementTree.ParseError, OSError) as err:
+    except Exception as err:  # damaged archives raise errors of many kinds; none may stop the other files
         out.status(path, None, FAILED, f"not a readable workbook: {type(err).__name__}: {err}"[:300])
         return
     try:
@@ -197,7 +199,7 @@ def _decode_xlsx(path: str, content: bytes, out: _Rows) -> None:
                     continue
                 out.cell(path, n_sheets, row_no, pos, value, kind in ("s", "inlineStr", "str"))
             elem.clear()
-    except (ElementTree.ParseError, ValueError, IndexError, zipfile.BadZipFile, OSError) as err:
+    except Exception as err:
         out.status(path, n_sheets, FAILED, f"unreadable sheet: {type(err).__name__}: {err}"[:300])
         return
     out.status(path, n_sheets, LOADED, None)

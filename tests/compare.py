@@ -9,7 +9,7 @@ from collections import Counter
 import duckdb
 
 TABLES = ("catalog_items", "unmapped_items", "part_requests", "demand_lines", "price_list",
-          "item_hierarchy", "site_addresses", "report_files", "column_rules")
+          "item_hierarchy", "site_addresses", "report_files", "item_families", "column_rules")
 
 
 def _norm(v):
