@@ -108,10 +108,9 @@ def learn_stems(labelled: DataFrame) -> tuple[str, ...]:
             for text, toxic in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
                 words = set(re.findall(r"[^\W\d_]{3,}", text.lower()))
                 seen[toxic].update({w[:n] for w in words for n in STEM_LENGTHS if n <= len(w)})
-            stems = list(seen[1])  # stems of clean documents alone can't be learned
-            yield pa.record_batch([stems, [seen[1][s] for s in stems], [0] * len(stems)], ["stem", "toxic", "clean"])
-            stems = list(seen[0])
-            yield pa.record_batch([stems, [0] * len(stems), [seen[0][s] for s in stems]], ["stem", "toxic", "clean"])
+            stems = [*(seen[0] | seen[1])]
+            yield pa.record_batch([pa.array(stems, pa.string()), pa.array([seen[1][s] for s in stems], pa.int64()),
+                                   pa.array([seen[0][s] for s in stems], pa.int64())], ["stem", "toxic", "clean"])
 
     sizes = labelled.agg(F.count(F.lit(1)).alias("n"), F.sum("toxic").alias("toxic")).first()
     if not sizes["toxic"] or sizes["toxic"] == sizes["n"]:
