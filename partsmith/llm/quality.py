@@ -137,7 +137,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, labelled_documents: int = LA
     chosen = labels.orderBy(order, "doc_id").limit(labelled_documents)
     others = (docs.select("doc_id").join(labels, "doc_id", "left_anti").orderBy(order, "doc_id")
               .limit(unlabelled_documents).withColumn("quality", F.lit(-1)))
-    sample = docs.join(F.broadcast(chosen.unionByName(others)), "doc_id").select(
+    known_columns = docs.select("doc_id", "text", "source", "lang", "n_chars")
+    sample = known_columns.join(F.broadcast(chosen.unionByName(others)), "doc_id").select(
         "doc_id", "quality", "source", "lang", "n_chars", _view_bytes().alias("view")).toPandas()
     known = sample[sample["quality"] >= 0].sort_values("doc_id")
     if known["quality"].nunique() < 2:
