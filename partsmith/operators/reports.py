@@ -1,37 +1,43 @@
-"""Report headers, rule tables and rule application on long cell tables.
+"""Report headers, rule tables and rule application on decoded records.
 
-A decoded report is a table of cells ``(path, row_number, position, value)``.
-Header names come from the header row's cells; rules bind to folded header
-names; a rule is applied to every cell of its column with one ``CASE``
-expression, so normalizing all files of a folder is one projection and one
-join against the (small) rule table, never a loop over files.
+A record holds its cells and the names of their columns as arrays.  Rules bind
+to folded column names, and all columns of all files are normalized in one
+projection over the records.
 """
 
 from __future__ import annotations
 
-import logging
 import unicodedata
+from collections.abc import Callable, Iterable
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from ..functions import dates, numbers, text
 from ..session import broadcast_if_small
 
-_log = logging.getLogger(__name__)
-
 # Null tokens of the common spreadsheet readers: a cell equal to one of these
 # (or empty) reads as missing.
 NULL_TOKENS = ("", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan",
                "1.#IND", "1.#QNAN", "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a",
                "nan", "null")
 
-# Rule names of the exact normalizer and the column function each applies.
-EXACT_RULES = ("text", "short date", "whole number", "pad9", "tono", "price", "modelno", "mfgname")
+Rule = Callable[[Column], Column]
+# Rules of the exact normalizer: each turns a text value into text.
+EXACT_RULES: dict[str, Rule] = {
+    "text": text.format_text,
+    "short date": dates.format_short_date,
+    "whole number": lambda value: numbers.parse_whole_number(value).cast("string"),
+    "pad9": numbers.pad_numeric_id,
+    "tono": numbers.strip_float_suffix,
+    "price": lambda value: numbers.parse_price(value).cast("decimal(38,2)").cast("string"),
+    "modelno": lambda value: value,
+    "mfgname": lambda value: value,
+}
 # Rules that keep the raw value under the target and add a cleaned companion.
-COMPANION_RULES = {"modelno": text.model_key, "mfgname": text.manufacturer_key}
+COMPANION_RULES: dict[str, Rule] = {"modelno": text.model_key, "mfgname": text.manufacturer_key}
 COMPANION_SUFFIX = "_Clean"
 # Python's str.strip whitespace: Unicode white space and the ASCII separators.
 _PY_EDGE_SPACE = r"(?U)^[\s\x{1c}-\x{1f}]+|[\s\x{1c}-\x{1f}]+$"
@@ -55,36 +61,9 @@ def py_strip(c: Column) -> Column:
     return F.regexp_replace(c, _PY_EDGE_SPACE, "")
 
 
-def snake_name(c: Column) -> Column:
-    """Strip, lower, spaces to '_', parentheses removed."""
-    return F.translate(F.replace(F.lower(py_strip(c)), F.lit(" "), F.lit("_")), "()", "")
-
-
-def header_names(cells: DataFrame, header_row: Column | int = 1,
-                 extend_to_data: bool = False) -> DataFrame:
-    """``(path, position, column_name)`` of each file's header row.
-
-    An empty header cell becomes ``Unnamed: N`` (N its zero-based
-    position); a name equal to an earlier one of the same file gets ``.1``,
-    ``.2`` in column order.  With ``extend_to_data`` every column position
-    that holds a cell anywhere in the file is named, an absent header cell
-    too, as sheets are read; otherwise only the header row's own fields
-    are, as a CSV header record is.  ``header_row`` is a row number or a
-    column of ``cells``.
-    """
-    hr = F.lit(header_row) if isinstance(header_row, int) else header_row
-    head = cells.where(F.col("row_number") == hr).select("path", "position", F.col("value").alias("head"))
-    if extend_to_data:
-        positions = cells.select("path", "position").distinct()
-        head = positions.join(head, ["path", "position"], "left")
-    named = head.withColumn(
-        "base", F.when(F.coalesce(F.col("head"), F.lit("")) == "",
-                       F.concat(F.lit("Unnamed: "), F.col("position").cast("string")))
-        .otherwise(F.col("head")))
-    w = Window.partitionBy("path", "base").orderBy("position")
-    k = F.row_number().over(w) - 1
-    return named.select("path", "position", F.when(k == 0, F.col("base"))
-                        .otherwise(F.concat(F.col("base"), F.lit("."), k.cast("string"))).alias("column_name"))
+def snake_text(name: str) -> str:
+    """The name stripped, lower-cased, with '_' for spaces and without parentheses."""
+    return name.strip().lower().replace(" ", "_").replace("(", "").replace(")", "")
 
 
 def null_tokens_to_null(c: Column) -> Column:
@@ -120,63 +99,88 @@ def select_report_rules(rules: DataFrame) -> DataFrame:
         "derived_from", "format_notes")
 
 
-def apply_exact_rule(rule: Column, value: Column) -> Column:
-    """The exact normalizer's rule applied to a text value, as text.
-
-    Numbers print in plain notation (``12``, ``-1234.50``) so that the cell
-    table keeps one string type.  A rule outside :data:`EXACT_RULES` gives
-    null; such columns are reported, not processed.
-    """
-    return (F.when(rule == "text", text.format_text(value))
-            .when(rule == "short date", dates.format_short_date(value))
-            .when(rule == "whole number", numbers.parse_whole_number(value).cast("string"))
-            .when(rule == "pad9", numbers.pad_numeric_id(value))
-            .when(rule == "tono", numbers.strip_float_suffix(value))
-            .when(rule == "price", numbers.parse_price(value).cast("decimal(38,2)").cast("string"))
-            .when(rule.isin("modelno", "mfgname"), value))
-
+def record_cells(records: DataFrame) -> DataFrame:
+    """``(path, row_number, position, column_name, value)`` of every cell below
+    the header; null tokens and cells that a record lacks are null."""
+    pairs = F.posexplode(F.arrays_zip("names", "cells")).alias("position", "cell")
+    return (records.where("row_number > 1").select("path", "row_number", pairs)
+            .select("path", "row_number", "position", F.col("cell.names").alias("column_name"),
+                    null_tokens_to_null(F.col("cell.cells")).alias("value")))
 
-def companion_value(rule: Column, value: Column) -> Column:
-    """The cleaned companion of a ``modelno`` or ``mfgname`` value."""
-    return (F.when(rule == "modelno", text.model_key(value))
-            .when(rule == "mfgname", text.manufacturer_key(value)))
 
+def apply_rules(records: DataFrame, bound: Iterable[Row], *rule_sets: tuple[dict[str, Rule], str]) -> DataFrame:
+    """``path, row_number`` and a column ``(position, value)`` for each target.
 
-def column_roles(columns: DataFrame, bound: DataFrame) -> DataFrame:
+    ``bound`` holds rows of :func:`effective_rules`.  Each rule set comes with
+    a suffix for its targets.  A value is null where the file has no column
+    for the target; of several such columns the later one counts.
+    """
+    bound = list(bound)
+    sources = sorted({row["source_name"] for row in bound if any(row["rule"] in rules for rules, _ in rule_sets)})
+    cells, targets = [], {}
+    for i, source in enumerate(sources):
+        from_end = F.array_position(F.reverse("names"), F.lit(source)).cast("int")
+        value = F.get("cells", F.size("cells") - from_end)
+        cells += [F.nullif(-from_end, F.lit(0)).alias(f"position{i}"), null_tokens_to_null(value).alias(f"value{i}")]
+    for rules, suffix in rule_sets:
+        for row in bound:
+            if row["rule"] in rules:
+                i = sources.index(row["source_name"])
+                position = F.col(f"position{i}")
+                ruled = F.struct(position.alias("position"), rules[row["rule"]](F.col(f"value{i}")).alias("value"))
+                targets.setdefault(row["target_name"] + suffix, []).append(F.when(position.isNotNull(), ruled))
+    last = [(F.greatest(*found) if len(found) > 1 else found[0]).alias(target) for target, found in targets.items()]
+    # Cells are taken out first: rules use their value many times.
+    return records.select("path", "row_number", *cells).select("path", "row_number", *last)
+
+
+def normalize_records(records: DataFrame, bound: list[Row], rules: dict[str, Rule] = EXACT_RULES) -> DataFrame:
+    """``source_file, row_number`` and the normalized columns of each record.
+
+    Besides the targets these are ``<target>_Clean`` for part numbers and
+    makers, and ``INDEX`` for files with both a ``modelno`` and a ``pad9``
+    column: the cleaned part number, a line break and the padded id.
+    Targets that differ only in case get '.1', '.2', as Spark ignores case.
+    """
+    named, taken = [], {"source_file", "row_number", "index"}
+    for row in sorted(bound, key=lambda row: row["target_name"]):
+        name, repeat = row["target_name"], 0
+        same = next((other["target_name"] for other in named if other["stored_name"] == name), None)
+        while same is None and name.lower() in taken:
+            repeat += 1
+            name = f"{row['target_name']}.{repeat}"
+        taken.add((same or name).lower())
+        named.append(Row(stored_name=row["target_name"], target_name=same or name,
+                         source_name=row["source_name"], rule=row["rule"]))
+    keys = [row.asDict() | {"target_name": f"__{row['rule']}"} for row in named if row["rule"] in ("modelno", "pad9")]
+    cells = apply_rules(records, named + keys, (rules, ""), (COMPANION_RULES, COMPANION_SUFFIX))
+    index = (F.concat(F.col(f"__modelno{COMPANION_SUFFIX}.value"), F.lit("\n"), F.col("__pad9.value"))
+             if len({row["rule"] for row in keys}) == 2 else F.lit(None).cast("string"))
+    return cells.select(F.col("path").alias("source_file"), "row_number", index.alias("INDEX"),
+                        *[F.col(f"`{c}`.value").alias(c) for c in cells.columns[2:] if not c.startswith("__")])
+
+
+def column_roles(columns: DataFrame, bound: DataFrame, known: Iterable[str] = EXACT_RULES) -> DataFrame:
     """Role of each folded column under the bound rules.
 
     ``columns`` has ``column_name`` (folded); ``bound`` is
-    :func:`effective_rules`.  role is 'processed' for a known rule,
+    :func:`effective_rules`.  role is 'processed' for one of the ``known`` rules,
     'unknown_rule' for another or null rule, 'ignored' without a rule.  The
     rule table is broadcast when its counted size allows.
     """
     b = broadcast_if_small(bound.select(F.col("source_name").alias("__src"), "target_name", "rule"))
     joined = columns.join(b, columns["column_name"] == b["__src"], "left")
     role = (F.when(F.col("__src").isNull(), F.lit("ignored"))
-            .when(F.col("rule").isin(*EXACT_RULES), F.lit("processed"))
+            .when(F.col("rule").isin(*known), F.lit("processed"))
             .otherwise(F.lit("unknown_rule")))
     return (joined.withColumn("role", role)
             .withColumn("target_name", F.when(F.col("__src").isNotNull(), F.col("target_name")))
             .drop("__src"))
 
 
-def warn_unknown_rules(roles: DataFrame, limit: int = 20) -> list[tuple]:
-    """Log a warning for columns bound to an unknown rule; return a sample."""
-    bad = (roles.where(F.col("role") == "unknown_rule")
-           .select("column_name", "rule").distinct().limit(limit).collect())
-    for row in bad:
-        _log.warning("column %r has unknown rule %r; it is neither processed nor ignored",
-                     row["column_name"], row["rule"])
-    return [tuple(r) for r in bad]
-
-
-def _snake(name: str) -> str:
-    return name.strip().lower().replace(" ", "_").replace("(", "").replace(")", "")
-
-
 def snake_case_columns(df: DataFrame) -> DataFrame:
     """Rename every column: stripped, lower-cased, spaces to '_', parentheses removed."""
-    return df.toDF(*[_snake(c) for c in df.columns])
+    return df.toDF(*[snake_text(c) for c in df.columns])
 
 
 def fold_columns(df: DataFrame) -> DataFrame:

@@ -192,9 +192,9 @@ def normalize_columns(df: DataFrame, rules: DataFrame, sources: dict[str, str],
         if rule not in rep.EXACT_RULES:
             continue
         value = F.col(column).cast("string")
-        out.append(rep.apply_exact_rule(F.lit(rule), value).alias(target))
+        out.append(rep.EXACT_RULES[rule](value).alias(target))
         if rule in rep.COMPANION_RULES:
-            out.append(rep.companion_value(F.lit(rule), value).alias(target + rep.COMPANION_SUFFIX))
+            out.append(rep.COMPANION_RULES[rule](value).alias(target + rep.COMPANION_SUFFIX))
     return df.select(*out)
 
 

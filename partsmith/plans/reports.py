@@ -1,126 +1,113 @@
 """Report-folder jobs: listing, decoding, headers, rule binding and normalizing.
 
-The input is a table of report files ``(path, content, ...)``, as Spark's
+The input is a table of files ``(path, content, ...)``, as Spark's
 ``binaryFile`` source gives for a folder (:func:`~partsmith.sources.files.scan_report_folder`)
-or as stored in the ``report_files`` table.  Files are decoded once on
-executors into long cells; every later step is a Spark projection, join or
-aggregation over cells, so a folder of many files is normalized in one job
-rather than file by file.
+or as stored in a table.  Executors decode each file once into records; every
+later step is a projection over records, so a folder of many files is
+normalized in one job and no file's rows are shuffled.
 """
 
 from __future__ import annotations
 
-import logging
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import dates, numbers, text
 from ..operators import reports as rep
+from ..operators.catalog import drop_inactive
 from ..session import broadcast_if_small, cut_lineage, new_output_path, read_table
-from ..sinks.tables import write_table
-from ..sources.decode import LOADED, SKIPPED, decode_cells
+from ..sinks.tables import write_findings, write_table
+from ..sources.decode import LOADED, SKIPPED, decode_records
 from ..sources.files import classify_files, list_report_files as _list_files
 
-_log = logging.getLogger(__name__)
+STATUS_COLUMNS = ("path", "sheet_count", "status", "reason")
 
 
-def _files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "report_files")
+def stored_files(spark: SparkSession, tables_dir: str, name: str = "report_files") -> DataFrame:
+    """A stored table of files, spread over tasks: one part of it can hold a whole folder."""
+    return read_table(spark, tables_dir, name).repartition("path")
 
 
-def _decoded(files: DataFrame, readers: tuple[str, ...] | None = None) -> DataFrame:
-    classified = classify_files(files)
-    if readers:
-        classified = classified.where(F.col("reader").isin(*readers))
-    return decode_cells(classified)
+def _of_reader(files: DataFrame, reader: str) -> DataFrame:
+    return classify_files(files).where(F.col("reader") == reader)
 
 
-def _cells(decoded: DataFrame) -> DataFrame:
-    return decoded.where(F.col("status").isNull()).drop("status", "reason", "content_hash")
+def _reports(files: DataFrame) -> DataFrame:
+    """Files with their reader, where lock files and unsupported types have none but a reason."""
+    classified = classify_files(files)
+    reader = (F.when(F.col("is_lock_file"), F.lit("office lock file"))
+              .when(F.col("reader") == "unsupported", F.lit("unsupported file type")).otherwise(F.col("reader")))
+    return classified.withColumn("reader", reader)
 
 
-def _status(decoded: DataFrame) -> DataFrame:
-    return decoded.where(F.col("status").isNotNull()).select("path", "sheet_count", "status", "reason")
+def load_records(files: DataFrame, name_form: Callable[[str], str] | None = None) -> tuple[DataFrame, DataFrame]:
+    """Records of all files that load, and the status of every file; decoded once."""
+    decoded = cut_lineage(decode_records(files, name_form))
+    return (decoded.where("row_number IS NOT NULL").drop("status", "reason", "content_hash"),
+            decoded.where("row_number IS NULL").select(*STATUS_COLUMNS))
 
 
-def _log_problems(status: DataFrame, kind: str, sample: int = 100) -> None:
-    """Log the number of skipped and failed files and a sample of them; the
-    full list stays in the status table."""
-    bad = status.where(F.col("status") != LOADED)
-    n = bad.count()
-    if n:
-        _log.warning("%d %s files were skipped or failed; see the status table", n, kind)
-    for row in bad.limit(sample).collect():
-        _log.warning("%s %s %s: %s", kind, row["path"], row["status"], row["reason"])
+def _report_problems(status: DataFrame, name: str) -> None:
+    write_findings(status.where(F.col("status") != LOADED), f"{name}_problems", "files were skipped or failed")
 
 
 def list_report_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each report file's folder, file name and reader chosen by extension."""
-    return _list_files(_files(spark, tables_dir))
+    return _list_files(read_table(spark, tables_dir, "report_files"))
 
 
 def file_status(files: DataFrame) -> DataFrame:
     """Per file: reader, status (loaded, skipped, failed), reason, sheet count
     and the first other path with identical bytes, if any."""
-    classified = classify_files(files)
-    # The decoder hashes each file's bytes, so they are read once; the
-    # copies of one file meet in a partial aggregate, never in one task.
-    status = cut_lineage(decode_cells(classified).where(F.col("status").isNotNull())
-                         .select("path", "sheet_count", "status", "reason", "content_hash"))
+    status = cut_lineage(decode_records(_reports(files)).where("row_number IS NULL")
+                         .select(*STATUS_COLUMNS, "content_hash"))
     first = status.groupBy("content_hash").agg(F.min("path").alias("first_path"))
-    listed = classified.select("path", "reader")
-    with_dup = (status.join(first, "content_hash")
-                .withColumn("same_bytes_as", F.when(F.col("first_path") != F.col("path"), F.col("first_path")))
-                .drop("content_hash", "first_path"))
-    return listed.join(with_dup, "path", "left")
+    return classify_files(status.join(first, "content_hash")).select(
+        "path", "reader", "status", "reason", "sheet_count",
+        F.when(F.col("first_path") != F.col("path"), F.col("first_path")).alias("same_bytes_as"))
 
 
 def report_file_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which report files load, which are skipped and which fail, with a reason."""
-    return file_status(_files(spark, tables_dir)).select(
-        "path", "reader", "status", "reason", "sheet_count", "same_bytes_as")
+    return file_status(stored_files(spark, tables_dir))
 
 
-def _csv_headers(files: DataFrame) -> DataFrame:
-    cells = _cells(_decoded(files, ("csv",)))
-    return rep.header_names(cells, 1)
+def csv_headers(files: DataFrame, name_form: Callable[[str], str] | None = None) -> DataFrame:
+    """``(path, position, column_name)`` of every CSV file in a known encoding; only headers are parsed."""
+    headers = decode_records(_of_reader(files, "csv"), name_form, last_row=1).where("row_number = 1")
+    return headers.select("path", F.posexplode("names").alias("position", "column_name"))
 
 
 def report_headers_snake(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Snake-cased header names of every decodable CSV report file."""
-    h = _csv_headers(_files(spark, tables_dir))
-    return h.select("path", "position", rep.snake_name(F.col("column_name")).alias("column_name"))
+    return csv_headers(stored_files(spark, tables_dir), rep.snake_text)
 
 
 def report_headers_folded(spark: SparkSession, tables_dir: str) -> DataFrame:
     """ASCII-folded, lower-cased header names of every decodable CSV report file."""
-    h = _csv_headers(_files(spark, tables_dir))
-    return h.select("path", "position", rep.fold_name(F.col("column_name")).alias("column_name"))
+    return csv_headers(stored_files(spark, tables_dir), rep.fold_text)
 
 
-def header_rows(cells: DataFrame, max_rows: int = 5) -> DataFrame:
-    """Zero-based header row of each workbook among its first ``max_rows`` rows.
+def header_rows(files: DataFrame, max_rows: int = 5) -> DataFrame:
+    """Zero-based header row of each workbook that opens, among its first ``max_rows`` rows.
 
     A row qualifies with at least 3 filled cells, at least 2 of them text;
     the first qualifying row wins, else 0.
     """
-    first = cells.where(F.col("row_number") <= max_rows)
-    per_row = (first.groupBy("path", "row_number")
-               .agg(F.count_if(F.col("value") != "").alias("filled"),
-                    F.count_if((F.col("value") != "") & F.col("is_string")).alias("strings")))
-    qualifying = (per_row.where((F.col("filled") >= 3) & (F.col("strings") >= 2))
-                  .groupBy("path").agg((F.min("row_number") - 1).cast("int").alias("header_row")))
-    return qualifying
+    rows = decode_records(files, last_row=max_rows)
+    filled = F.size(F.filter("cells", lambda cell: cell != ""))
+    qualifying = F.when((filled >= 3) & (F.col("text_cells") >= 2), F.col("row_number") - 1)
+    return (rows.groupBy("path")
+            .agg(F.coalesce(F.min(qualifying), F.lit(0)).cast("int").alias("header_row"),
+                 F.max("status").alias("status"))
+            .where(F.col("status") == LOADED).drop("status"))
 
 
 def detect_header_row(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Header row of every readable report workbook's first sheet."""
-    decoded = cut_lineage(_decoded(_files(spark, tables_dir), ("xlsx",)))
-    opened = _status(decoded).where(F.col("status") == LOADED).select("path")
-    found = header_rows(_cells(decoded))
-    return (opened.join(found, "path", "left")
-            .select("path", F.coalesce("header_row", F.lit(0)).alias("header_row")))
+    return header_rows(_of_reader(stored_files(spark, tables_dir), "xlsx"))
 
 
 def read_csv_cells(files: DataFrame) -> DataFrame:
@@ -129,19 +116,12 @@ def read_csv_cells(files: DataFrame) -> DataFrame:
     Returns ``(path, row_number, column_name, value)`` with ``row_number`` 2
     for the first data record.
     """
-    decoded = _decoded(files, ("csv",))
-    loaded = _status(decoded).where(F.col("status") == LOADED).select("path")
-    cells = _cells(decoded).join(loaded, "path", "left_semi")
-    names = rep.header_names(cells, 1)
-    data = cells.where(F.col("row_number") > 1)
-    return (data.join(names, ["path", "position"])
-            .select("path", "row_number", "column_name",
-                    rep.null_tokens_to_null(F.col("value")).alias("value")))
+    return rep.record_cells(decode_records(_of_reader(files, "csv"))).drop("position")
 
 
 def read_report_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every loadable CSV report file as long rows under its own header names."""
-    return read_csv_cells(_files(spark, tables_dir))
+    return read_csv_cells(stored_files(spark, tables_dir))
 
 
 def effective_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -154,20 +134,23 @@ def select_report_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rep.select_report_rules(read_table(spark, tables_dir, "column_rules"))
 
 
+def _report_unknown_rules(roles: DataFrame, name: str) -> None:
+    unknown = roles.where(F.col("role") == "unknown_rule").select("column_name", "rule").distinct()
+    write_findings(unknown, f"{name}_unknown_rules", "columns have an unknown rule and are dropped")
+
+
 def report_column_roles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each CSV report column as processed, ignored or dropped for an unknown rule."""
-    h = _csv_headers(_files(spark, tables_dir))
-    folded = h.select("path", "position", rep.fold_name(F.col("column_name")).alias("column_name"))
     bound = rep.effective_rules(read_table(spark, tables_dir, "column_rules"))
-    roles = cut_lineage(rep.column_roles(folded, bound))
-    rep.warn_unknown_rules(roles)
+    roles = cut_lineage(rep.column_roles(csv_headers(stored_files(spark, tables_dir), rep.fold_text), bound))
+    _report_unknown_rules(roles, "report_column_roles")
     return roles.select("path", "position", "column_name", "role", "target_name")
 
 
 # --- consolidating workbooks -------------------------------------------------
 
 def workbook_cells(files: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Long cells of every valid one-sheet workbook, and the status of the rest.
+    """Long cells of every valid one-sheet workbook, and the status of all workbooks.
 
     A workbook qualifies when its name ends in .xlsx (any case), is not an
     Office lock file, opens, and has exactly one sheet.  The first row is the
@@ -175,200 +158,144 @@ def workbook_cells(files: DataFrame) -> tuple[DataFrame, DataFrame]:
     ``(source_file, row_number, column_name, value)``, one per non-empty cell
     below the header.
     """
-    decoded = cut_lineage(_decoded(files, ("xlsx",)))
-    status = _status(decoded).withColumn(
-        "status", F.when((F.col("status") == LOADED) & (F.col("sheet_count") != 1), F.lit(SKIPPED))
-        .otherwise(F.col("status"))).withColumn(
-        "reason", F.when((F.col("status") == SKIPPED) & F.col("reason").isNull(),
-                         F.concat(F.lit("workbook has "), F.col("sheet_count").cast("string"),
-                                  F.lit(" sheets"))).otherwise(F.col("reason")))
-    good = status.where(F.col("status") == LOADED).select("path")
-    cells = _cells(decoded).join(good, "path", "left_semi")
-    names = rep.header_names(cells, 1, extend_to_data=True)
-    body = cells.where((F.col("row_number") > 1) & (F.col("value") != ""))
-    out = (body.join(names, ["path", "position"])
-           .select(F.col("path").alias("source_file"), "row_number", "column_name", "value"))
-    return out, status
+    records, status = load_records(_reports(_of_reader(files, "xlsx")))
+    several = (F.col("status") == LOADED) & (F.col("sheet_count") != 1)
+    status = status.withColumns({
+        "status": F.when(several, F.lit(SKIPPED)).otherwise(F.col("status")),
+        "reason": F.when(several, F.format_string("workbook has %d sheets", "sheet_count")).otherwise(F.col("reason"))})
+    cells = (records.where("sheet_count = 1 AND row_number > 1")
+             .select(F.col("path").alias("source_file"), "row_number",
+                     F.explode(F.arrays_zip("names", "cells")).alias("cell"))
+             .select("source_file", "row_number", F.col("cell.names").alias("column_name"),
+                     F.col("cell.cells").alias("value")))
+    return cells.where("value != ''"), status
 
 
 def consolidate_workbook_files(files: DataFrame, out_path: str) -> tuple[DataFrame | None, DataFrame]:
     """Write the combined cells of all valid workbooks to ``out_path``.
 
     ``out_path`` must lie outside the scanned folder, so a rerun never reads
-    its own output.  Nothing is written when no workbook qualifies.  Skipped
-    and failed workbooks are logged with their reasons (a sample), and the
-    status of every workbook is written to ``<out_path>_status``.  Returns
-    the written table read back (or None) and the status table.
+    its own output.  Nothing is written there when no workbook qualifies.
+    Skipped and failed workbooks are written to a table with their reasons.
+    Returns the written table read back (or None) and the status table.
     """
     cells, status = workbook_cells(files)
-    status = write_table(status, out_path + "_status")
-    _log_problems(status, "workbook")
-    if cells.isEmpty():
-        _log.warning("no valid one-sheet workbook found; nothing written")
-        return None, status
-    return write_table(cells, out_path), status
+    _report_problems(status, "consolidate_workbooks")
+    return (None if cells.isEmpty() else write_table(cells, out_path)), status
 
 
 def consolidate_workbooks(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
     """All valid one-sheet report workbooks as one long table with source files."""
     path = out_path or new_output_path(spark, "consolidate_workbooks")
-    written, _ = consolidate_workbook_files(_files(spark, tables_dir), path)
+    written, _ = consolidate_workbook_files(stored_files(spark, tables_dir), path)
     if written is None:
         return spark.createDataFrame(
             [], "source_file string, row_number bigint, column_name string, value string")
     return written
 
 
-# --- normalizing -------------------------------------------------------------
+# --- other file tables ---------------------------------------------------------
 
-def report_cells(files: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Dense cells of every loadable CSV and first-sheet workbook, and file status.
+EXPORT_COLUMNS = ("cifa_number", "mfg_part_number", "item_description", "manufacturer_name",
+                  "inventory_item_status_code")
+# Headers of a rule workbook, folded, and the rule table's column for each.
+RULE_HEADERS = {
+    "report name": "report_name", "original column name": "original_column_name",
+    "desired standard name": "desired_standard_name", "rule": "rule", "is new field?": "is_new_field",
+    "derived from": "derived_from", "format rule/notes": "format_notes"}
 
-    Each data row gets a cell for every header column (absent cells are
-    null), so rules with defaults apply to them too.  Returns
-    ``(cells, status)`` with cells ``(source_file, row_number, position,
-    column_name, value)``.
+
+def _first_cell(name: str) -> Column:
+    """The record's value under its first column of that name; null without one."""
+    return rep.null_tokens_to_null(F.get("cells", F.array_position("names", F.lit(name)).cast("int") - 1))
+
+
+def load_catalog_exports(spark: SparkSession, tables_dir: str, folder: str = "exports/inbox") -> DataFrame:
+    """Items of the CSV exports lying directly in ``folder``, without inactive ones.
+
+    Each file has its own encoding and separator.  Files that don't load are
+    written to a table with the reason.
     """
-    decoded = cut_lineage(_decoded(files))
-    status = _status(decoded)
-    good = status.where(F.col("status") == LOADED).select("path")
-    cells = _cells(decoded).join(good, "path", "left_semi")
-    names = rep.header_names(cells, 1, extend_to_data=True)
-    rows = cells.where(F.col("row_number") > 1).select("path", "row_number").distinct()
-    grid = rows.join(broadcast_if_small(names), "path")
-    values = cells.select("path", "row_number", "position",
-                          rep.null_tokens_to_null(F.col("value")).alias("value"))
-    dense = (grid.join(values, ["path", "row_number", "position"], "left")
-             .withColumnRenamed("path", "source_file"))
-    return dense, status
-
-
-def normalize_cells(cells: DataFrame, bound: DataFrame) -> dict[str, DataFrame]:
-    """Processed, ignored and raw cells under the bound rules.
-
-    ``cells`` is :func:`report_cells`; ``bound`` is
-    :func:`~partsmith.operators.reports.effective_rules`.  Processed cells
-    carry the target name; ``modelno`` and ``mfgname`` targets keep the raw
-    value and add ``<target>_Clean``; rows with both a model and a ``pad9``
-    column get ``INDEX`` = last cleaned model, a line break, last padded id.
-    A column whose rule is unknown is in neither processed nor ignored.
+    exports = _of_reader(stored_files(spark, tables_dir, "catalog_exports"), "csv").where(F.col("folder") == folder)
+    records, status = load_records(exports, rep.snake_text)
+    _report_problems(status, "load_catalog_exports")
+    return drop_inactive(records.where("row_number > 1").select(
+        "path", "row_number", *[_first_cell(name).alias(name) for name in EXPORT_COLUMNS]))
+
+
+def load_rule_workbooks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The rules of all rule workbooks as one table, each with its workbook and row.
+
+    Workbooks that don't load are written to a table with the reason.
     """
-    folded = cells.withColumn("column_name", rep.fold_name(F.col("column_name")))
-    with_rule = rep.column_roles(folded, bound)
-    processed = with_rule.where(F.col("role") == "processed")
-    main = processed.select("source_file", "row_number", "position", F.col("target_name").alias("target"),
-                            rep.apply_exact_rule(F.col("rule"), F.col("value")).alias("value"))
-    companions = (processed.where(F.col("rule").isin(*rep.COMPANION_RULES))
-                  .select("source_file", "row_number", "position",
-                          F.concat("target_name", F.lit(rep.COMPANION_SUFFIX)).alias("target"),
-                          rep.companion_value(F.col("rule"), F.col("value")).alias("value")))
-    model = F.when(F.col("rule") == "modelno", F.struct("position", rep.companion_value(F.col("rule"), F.col("value")).alias("v")))
-    pad = F.when(F.col("rule") == "pad9", F.struct("position", rep.apply_exact_rule(F.col("rule"), F.col("value")).alias("v")))
-    index = (processed.groupBy("source_file", "row_number")
-             .agg(F.max(model).alias("m"), F.max(pad).alias("p"))
-             .where(F.col("m").isNotNull() & F.col("p").isNotNull())
-             .select("source_file", "row_number", F.lit(-1).alias("position"), F.lit("INDEX").alias("target"),
-                     F.concat(F.col("m.v"), F.lit("\n"), F.col("p.v")).alias("value")))
-    processed_cells = main.unionByName(companions).unionByName(index)
-    ignored = with_rule.where(F.col("role") == "ignored").select(
-        "source_file", "row_number", "position", "column_name", "value")
-    raw = folded.select("source_file", "row_number", "position", "column_name", "value")
-    unknown = with_rule.where(F.col("role") == "unknown_rule").select("column_name", "rule").distinct()
-    return {"processed": processed_cells, "ignored": ignored, "raw": raw, "unknown": unknown}
-
-
-def unique_targets(bound: DataFrame) -> DataFrame:
-    """Target names made distinct ignoring case: Spark resolves column names
-    without case, so a second spelling of one name gets '.1', '.2'."""
-    names = bound.select("target_name").distinct().where(F.col("target_name").isNotNull())
-    w = Window.partitionBy(F.lower("target_name")).orderBy("target_name")
-    k = F.row_number().over(w) - 1
-    renamed = names.select("target_name", F.when(k == 0, F.col("target_name"))
-                           .otherwise(F.concat("target_name", F.lit("."), k.cast("string"))).alias("__unique"))
-    return (bound.join(renamed, "target_name", "left")
-            .withColumn("target_name", F.coalesce("__unique", "target_name")).drop("__unique"))
-
-
-def processed_targets(bound: DataFrame) -> list[str]:
-    """Output column names of the processed table, from the rule rows alone."""
-    rows = bound.where(F.col("rule").isin(*rep.EXACT_RULES)).select("target_name", "rule").collect()
-    names: list[str] = []
-    for r in sorted(rows, key=lambda r: (r["target_name"] or "")):
-        if r["target_name"] not in names:
-            names.append(r["target_name"])
-        if r["rule"] in rep.COMPANION_RULES:
-            companion = r["target_name"] + rep.COMPANION_SUFFIX
-            if companion not in names:
-                names.append(companion)
-    return ["INDEX"] + names
-
-
-def wide_processed(processed: DataFrame, targets: list[str]) -> DataFrame:
-    """One row per source row; one column per target, the later column winning."""
-    return (processed.groupBy("source_file", "row_number")
-            .pivot("target", targets)
-            .agg(F.max_by("value", "position")))
-
-
-def normalize_report_folder(files: DataFrame, rules: DataFrame, out_path: str) -> DataFrame:
+    workbooks = stored_files(spark, tables_dir, "rule_workbooks").withColumn("reader", F.lit("xlsx"))
+    records, status = load_records(workbooks, rep.fold_text)
+    _report_problems(status, "load_rule_workbooks")
+    filled = F.exists("cells", lambda cell: F.coalesce(cell, F.lit("")) != "")
+    return records.where((F.col("row_number") > 1) & filled).select(
+        "path", "row_number", *[_first_cell(header).alias(name) for header, name in RULE_HEADERS.items()])
+
+
+# --- normalizing -------------------------------------------------------------
+
+def normalize_report_folder(files: DataFrame, rules: DataFrame, out_path: str,
+                            added_rules: dict[str, rep.Rule] | None = None) -> DataFrame:
     """Normalize every report file and write processed, ignored and raw outputs.
 
-    Processed is wide over the standard target names; ignored and raw are
-    long cells under folded headers.  Each table carries ``source_file`` and
-    is clustered by it, so one file's rows are read back with a pushed-down
-    filter.  The status of every file is written beside them.  Returns the
-    status table read back.
+    Processed has one row per record and a column per standard name; ignored
+    and raw are long cells under folded headers.  A column whose rule is
+    neither built in nor among ``added_rules`` is in neither processed nor
+    ignored, but listed in a table.  Each file's rows stay together, so that
+    reading one file back skips the others.  Returns the status of every file,
+    which is written beside them.
     """
-    cells, status = report_cells(files)
-    bound = cut_lineage(unique_targets(rep.effective_rules(rules)))
-    parts = normalize_cells(cut_lineage(cells), bound)
-    for row in parts["unknown"].limit(50).collect():
-        _log.warning("column %r has unknown rule %r; it is neither processed nor ignored",
-                     row["column_name"], row["rule"])
-    wide = wide_processed(parts["processed"], processed_targets(bound))
-    for name, df in (("processed", wide), ("ignored", parts["ignored"]), ("raw", parts["raw"])):
-        (df.repartition("source_file").sortWithinPartitions("source_file", "row_number")
-         .write.mode("errorifexists").parquet(f"{out_path}/{name}"))
-    written = write_table(status, f"{out_path}/status")
-    _log_problems(written, "report")
-    return written
+    known = rep.EXACT_RULES | (added_rules or {})
+    records, status = load_records(_reports(files), rep.fold_text)
+    bound = rep.effective_rules(rules).collect()
+    headers = records.where("row_number = 1").select(F.explode("names").alias("column_name")).distinct()
+    _report_unknown_rules(rep.column_roles(headers, rep.effective_rules(rules), known), "normalize_report_files")
+    cells = rep.record_cells(records).withColumnRenamed("path", "source_file")
+    write_table(rep.normalize_records(records.where("row_number > 1"), bound, known), f"{out_path}/processed")
+    write_table(cells.where(~F.col("column_name").isin([row["source_name"] for row in bound])), f"{out_path}/ignored")
+    write_table(cells, f"{out_path}/raw")
+    _report_problems(status, "normalize_report_files")
+    return write_table(status, f"{out_path}/status")
 
 
 def normalize_report_files(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
     """Normalize the report folder by the rule table; returns the per-file status."""
     path = out_path or new_output_path(spark, "normalize_report_files")
-    return normalize_report_folder(_files(spark, tables_dir),
+    return normalize_report_folder(stored_files(spark, tables_dir),
                                    read_table(spark, tables_dir, "column_rules"), path)
 
 
-# --- the chained (keyword) normalizer ----------------------------------------
+def ruled_values(files: DataFrame, rules: DataFrame, chosen: dict[str, rep.Rule]) -> DataFrame:
+    """``(path, row_number, column_name, value)`` of the columns bound to the chosen rules."""
+    records = decode_records(_reports(files), rep.fold_text).where("row_number > 1")
+    cells = rep.apply_rules(records, rep.effective_rules(rules).collect(), (chosen, ""))
+    schema = "array<struct<column_name: string, cell: struct<position: int, value: string>>>"
+    named = F.array(*[F.struct(F.lit(c), F.col(f"`{c}`")) for c in cells.columns[2:]]).cast(schema)
+    return (cells.select("path", "row_number", F.inline(named)).where("cell IS NOT NULL")
+            .select("path", "row_number", "column_name", "cell.value"))
 
-CHAINED_STEPS = (
-    ("text", lambda n: n.contains("text"), text.format_text),
-    ("short_date", lambda n: n.contains("short date"), dates.format_short_date),
-    ("whole_number", lambda n: n.contains("whole number"),
-     lambda v: numbers.coerce_whole_number(v).cast("string")),
-    ("pad9", lambda n: n.contains("pad") & n.contains("9"), numbers.pad_text_id),
-    ("alnum", lambda n: n.contains("alnum"), text.keep_alnum),
-    ("lowercase", lambda n: n.contains("lowercase"), text.lowercase),
-)
 
+def apply_added_rule(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Report columns under the rule 'odd', which is not built in: trimmed and lower-cased."""
+    return ruled_values(stored_files(spark, tables_dir), read_table(spark, tables_dir, "column_rules"),
+                        {"odd": lambda value: F.lower(rep.py_strip(value))})
 
-def apply_chained(df: DataFrame, notes: str, value: str) -> DataFrame:
-    """Apply every keyword found in ``notes`` to ``value``, in fixed order.
 
-    Keywords, matched as substrings of the trimmed, lower-cased notes:
-    ``text`` (to text, stripped), ``short date``, ``whole number`` (parsed
-    without removing commas), ``pad`` with ``9`` (zero-pad the text),
-    ``alnum`` (keep ASCII letters, digits, '+' and '='), ``lowercase``.
-    Each step is its own projection, so generated code stays small.
-    """
-    n = F.coalesce(F.lower(rep.py_strip(F.col(notes))), F.lit(""))
-    out = df.withColumn("__notes", n)
-    for _name, hit, step in CHAINED_STEPS:
-        v = F.col(value)
-        out = out.withColumn(value, F.when(hit(F.col("__notes")), step(v)).otherwise(v))
-    return out.drop("__notes")
+# --- the chained (keyword) normalizer ----------------------------------------
+
+# Steps in the order they apply; each needs all its keywords in the rule's notes.
+CHAINED_STEPS: tuple[tuple[tuple[str, ...], rep.Rule], ...] = (
+    (("text",), text.format_text),
+    (("short date",), dates.format_short_date),
+    (("whole number",), lambda value: numbers.coerce_whole_number(value).cast("string")),
+    (("pad", "9"), numbers.pad_text_id),
+    (("alnum",), text.keep_alnum),
+    (("lowercase",), text.lowercase),
+)
 
 
 def report_of_files(headers: DataFrame, chained: DataFrame) -> DataFrame:
@@ -380,100 +307,86 @@ def report_of_files(headers: DataFrame, chained: DataFrame) -> DataFrame:
     hits = (headers.select("path", F.lower(rep.py_strip(F.col("column_name"))).alias("key"))
             .join(broadcast_if_small(src), "key")
             .groupBy("path", "report_key").agg(F.count(F.lit(1)).alias("hits")))
-    best = F.max_by(F.struct("hits", "report_key"), F.struct("hits", "report_key"))
-    return hits.groupBy("path").agg(best.alias("b")).select("path", F.col("b.report_key").alias("report_key"))
+    best = F.max_by("report_key", F.struct("hits", "report_key"))
+    return hits.groupBy("path").agg(best.alias("report_key"))
 
 
-def chained_cells(cells: DataFrame, names: DataFrame, rules: DataFrame) -> DataFrame:
-    """Output cells of the chained normalizer: ``(source_file, row_number, out_order, column_name, value)``.
+def chained_columns(records: DataFrame, rules: list[Row], headers: list[str]) -> DataFrame:
+    """One report's records under its chained rules, with ``source_file`` and ``row_number``.
 
-    Rules are bound in rule order to the first header (stripped) equal to the
-    source ignoring case.  A ``modelno`` or ``mfgname`` target is preceded by
-    the raw column; a new ``index`` field joins the alphanumeric, lower-cased
-    item id and the padded CIFA id with '|'.  Every other input column is
-    passed through after the rule columns, under its stripped header.
+    Rules bind, in rule order, to the first header equal to their source
+    ignoring case, and apply every step whose keywords their notes hold.  A
+    ``modelno`` or ``mfgname`` target is preceded by its raw column; a new
+    ``index`` field joins the alphanumeric, lower-cased item id and the padded
+    CIFA id with '|'.  The other columns follow as they are.  A raw column
+    whose name equals a target's but for case is called ``<name>_raw``; one
+    with exactly a target's name gives way to it.
     """
-    stripped = names.withColumn("column_name", rep.py_strip(F.col("column_name")))
-    keyed = stripped.withColumn("key", F.lower(F.col("column_name")))
-    r = (rules.where(~F.col("is_new"))
-         .select("rule_id", F.lower(rep.py_strip(F.col("original_column_name"))).alias("key"),
-                 rep.py_strip(F.col("desired_standard_name")).alias("target"), "format_notes"))
-    bound = (keyed.join(broadcast_if_small(r), "key")
-             .groupBy("path", "rule_id", "target", "format_notes")
-             .agg(F.min("position").alias("position")))
-    body = cells.where(F.col("row_number") > 1).select(
-        "path", "row_number", "position", rep.null_tokens_to_null(F.col("value")).alias("value"))
-    ruled = body.join(bound, ["path", "position"])
-    out_main = apply_chained(ruled, "format_notes", "value").select(
-        "path", "row_number", (F.col("rule_id") * 2 + 1).alias("out_order"),
-        F.col("target").alias("column_name"), "value")
-    raw_first = (ruled.where(F.lower("target").isin("modelno", "mfgname"))
-                 .join(stripped.select("path", "position", F.col("column_name").alias("raw_name")),
-                       ["path", "position"])
-                 .select("path", "row_number", (F.col("rule_id") * 2).alias("out_order"),
-                         F.col("raw_name").alias("column_name"), "value"))
-    # The index field's rule row, if the report has one (rule rows are small).
-    idx = (rules.where(F.col("is_new") & (F.lower(rep.py_strip(F.col("desired_standard_name"))) == "index"))
-           .orderBy("rule_id").select("rule_id", rep.py_strip(F.col("desired_standard_name")).alias("t"))
-           .limit(1).collect())
-    index = out_main.limit(0)
-    if idx:
-        item = keyed.where(F.col("key") == "itemid").groupBy("path").agg(F.min("position").alias("p_item"))
-        cifa = keyed.where(F.col("key") == "cifa id").groupBy("path").agg(F.min("position").alias("p_cifa"))
-        item_v = body.select("path", "row_number", F.col("position").alias("p_item"), F.col("value").alias("v_item"))
-        cifa_v = body.select("path", "row_number", F.col("position").alias("p_cifa"), F.col("value").alias("v_cifa"))
-        index = (item_v.join(item.join(cifa, "path"), ["path", "p_item"])
-                 .join(cifa_v, ["path", "row_number", "p_cifa"])
-                 .select("path", "row_number", F.lit(idx[0]["rule_id"] * 2 + 1).alias("out_order"),
-                         F.lit(idx[0]["t"]).alias("column_name"),
-                         F.concat(text.lowercase(text.keep_alnum(F.col("v_item"))), F.lit("|"),
-                                  numbers.pad_text_id(F.col("v_cifa"))).alias("value")))
-    used = out_main.select("path", "column_name").unionByName(raw_first.select("path", "column_name"))
-    used = used.unionByName(index.select("path", "column_name")).distinct()
-    passthrough = (body.join(stripped, ["path", "position"])
-                   .join(used, ["path", "column_name"], "left_anti")
-                   .select("path", "row_number", (F.lit(1 << 40) + F.col("position")).alias("out_order"),
-                           "column_name", "value"))
-    return (out_main.unionByName(raw_first).unionByName(index).unionByName(passthrough)
-            .withColumnRenamed("path", "source_file"))
+    spelled: dict[str, str] = {}
+    for header in headers:
+        spelled.setdefault(header.lower(), header)
+
+    def cell(key: str) -> Column:
+        return rep.null_tokens_to_null(F.get("cells", F.array_position("keys", F.lit(key)).cast("int") - 1))
+
+    targets = {rule["desired_standard_name"].strip().lower(): rule["desired_standard_name"].strip() for rule in rules
+               if rule["is_new"] or (rule["original_column_name"] or "").strip().lower() in spelled}
+    values: dict[str, Column] = {}
+    notes: dict[str, str] = {}
+
+    def add_raw(key: str) -> None:
+        name = spelled[key]
+        if targets.get(key) != name:
+            values.setdefault(f"{name}_raw" if key in targets else name, cell(key))
+
+    for rule in rules:
+        key, target = (rule["original_column_name"] or "").strip().lower(), rule["desired_standard_name"].strip()
+        if rule["is_new"]:
+            if target.lower() == "index":
+                values[target] = F.concat(text.lowercase(text.keep_alnum(cell("itemid"))), F.lit("|"),
+                                          numbers.pad_text_id(cell("cifa id")))
+        elif key in spelled:
+            if target.lower() in ("modelno", "mfgname"):
+                add_raw(key)
+            target = targets[target.lower()]
+            values[target] = F.coalesce(cell(key), values[target]) if target in values else cell(key)
+            notes[target] = (rule["format_notes"] or "").strip().lower()
+    for key in spelled:
+        add_raw(key)
+
+    out = (records.withColumn("keys", F.transform("names", F.lower))
+           .select(F.col("path").alias("source_file"), "row_number",
+                   *[value.alias(f"c{i}") for i, value in enumerate(values.values())]))
+    for keywords, step in CHAINED_STEPS:
+        out = out.withColumns({f"c{i}": step(F.col(f"c{i}")) for i, name in enumerate(values)
+                               if name in notes and all(word in notes[name] for word in keywords)})
+    return out.toDF("source_file", "row_number", *values)
 
 
 def normalize_named_files(files: DataFrame, rules: DataFrame, report_name: str, out_path: str) -> DataFrame:
-    """Normalize the files of one report by its chained rules; one CSV per file.
+    """Normalize the files of one report by its chained rules; one CSV folder per file.
 
     A file belongs to the report whose source columns its header matches
     best.  Each file is written as CSV under ``out_path`` in a
-    ``source_file=...`` folder, columns in rule order then passed-through
-    columns.  Returns the written rows read back.
+    ``source_file=...`` folder (see :func:`chained_columns`).  Returns the
+    written rows read back.
     """
-    decoded = cut_lineage(_decoded(files, ("csv", "xlsx")))
-    good = _status(decoded).where(F.col("status") == LOADED).select("path")
-    cells = _cells(decoded).join(good, "path", "left_semi")
-    names = rep.header_names(cells, 1, extend_to_data=True)
+    records, status = load_records(_reports(files), str.strip)
+    _report_problems(status, "normalize_named_report")
+    headers = records.where("row_number = 1").select("path", F.posexplode("names").alias("position", "column_name"))
     chained = rep.select_report_rules(rules)
-    mine = (report_of_files(names, chained)
-            .where(F.col("report_key") == report_name.lower()).select("path"))
-    report_rules = chained.where(F.col("report_key") == report_name.lower())
-    cells = cells.join(mine, "path", "left_semi")
-    out = cut_lineage(chained_cells(cells, names.join(mine, "path", "left_semi"), report_rules))
-    # Spark resolves names ignoring case, so spellings of one name share a
-    # column, named by its earliest spelling.
-    keyed_out = out.withColumn("__key", F.lower("column_name"))
-    order = (keyed_out.groupBy("__key")
-             .agg(F.min_by("column_name", "out_order").alias("name"), F.min("out_order").alias("o"))
-             .orderBy("o", "__key").collect())
-    wide = (keyed_out.groupBy("source_file", "row_number")
-            .pivot("__key", [r["__key"] for r in order])
-            .agg(F.max_by("value", "out_order")))
-    wide = wide.select("source_file", "row_number",
-                       *[F.col(f"`{r['__key']}`").alias(r["name"]) for r in order])
-    (wide.repartition("source_file").sortWithinPartitions("row_number")
+    mine = report_of_files(headers, chained).where(F.col("report_key") == report_name.lower()).select("path")
+    names = (headers.join(mine, "path", "left_semi").groupBy("column_name").agg(F.min("position").alias("position"))
+             .orderBy("position", "column_name").collect())
+    own_rules = chained.where(F.col("report_key") == report_name.lower()).orderBy("rule_id").collect()
+    out = chained_columns(records.where("row_number > 1").join(mine, "path", "left_semi"), own_rules,
+                          [row["column_name"] for row in names])
+    (out.sortWithinPartitions("source_file", "row_number")
      .write.mode("errorifexists").partitionBy("source_file")
      .option("header", True).option("escape", '"').option("emptyValue", "")
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .csv(out_path))
-    spark = files.sparkSession
-    return (spark.read.option("header", True).option("escape", '"').option("multiLine", True)
+    return (files.sparkSession.read.option("header", True).option("escape", '"').option("multiLine", True)
             .csv(out_path))
 
 
@@ -481,7 +394,7 @@ def normalize_named_report(spark: SparkSession, tables_dir: str, report_name: st
                            out_path: str | None = None) -> DataFrame:
     """The chained normalizer over one named report's files, written as CSV."""
     path = out_path or new_output_path(spark, "normalize_named_report")
-    return normalize_named_files(_files(spark, tables_dir),
+    return normalize_named_files(stored_files(spark, tables_dir),
                                  read_table(spark, tables_dir, "column_rules"), report_name, path)
 
 

@@ -1,20 +1,14 @@
-"""Decoding report files into long cells, on executors.
-
-Each file is one unit of work: ``mapInPandas`` hands a task a batch of
-``(path, content)`` rows and the task emits one row per cell,
-``(path, row_number, position, value, is_string)``, plus one status row per
-file saying whether it decoded and why not, with the SHA-256 of its bytes.  Everything after decoding
-(header names, null tokens, rule binding, pivots) is ordinary Spark work on
-the cell table, so it is partitioned and shuffled like any other table.
-
-CSV follows the usual spreadsheet conventions: comma separated, fields
-quoted with '"' (a doubled quote inside quotes is one quote), CRLF or LF line
-ends, quoted line breaks kept, blank lines skipped, a UTF-8 byte-order mark
-dropped.  A record with more fields than the header fails the file.
-
-XLSX workbooks are read with ``zipfile`` and ``xml.etree``: the first sheet's
-cells with their stored text (shared and inline strings resolved, numbers as
-written).  Sheet order follows the workbook part.
+"""Decoding report files into records, on executors.
+
+A task reads its files one after another and gives one row per record, with
+the record's cells and the names of their columns as arrays, so that later
+steps are plain projections.  One more row per file says whether it loaded.
+
+CSV fields may be quoted with '"' (a doubled quote inside quotes is one
+quote) and then hold line breaks; blank lines are skipped and a byte-order
+mark is dropped.  Of a workbook the first sheet is read, with each cell's text
+as stored.  A file is read through once before its records are given, so a
+file that turns out to be damaged gives none.
 """
 
 from __future__ import annotations
@@ -26,217 +20,239 @@ import posixpath
 import re
 import sys
 import zipfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import takewhile
+from typing import NamedTuple
 from xml.etree import ElementTree
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-CELL_SCHEMA = ("path string, sheet_count int, row_number bigint, position int, "
-               "value string, is_string boolean, status string, reason string, content_hash string")
+RECORD_SCHEMA = ("path string, row_number bigint, names array<string>, cells array<string>, text_cells int, "
+                 "sheet_count int, status string, reason string, content_hash string")
+_ARROW_SCHEMA = pa.schema([
+    ("path", pa.string()), ("row_number", pa.int64()), ("names", pa.list_(pa.string())),
+    ("cells", pa.list_(pa.string())), ("text_cells", pa.int32()), ("sheet_count", pa.int32()),
+    ("status", pa.string()), ("reason", pa.string()), ("content_hash", pa.string())])
 
 LOADED = "loaded"
 FAILED = "failed"
 SKIPPED = "skipped"
 
+# Encodings that a file may name.
+ENCODINGS = ("utf-8", "latin-1", "utf-16")
+# Office writes these owner files beside open workbooks; they are not reports.
+LOCK_PREFIX = "~$"
+# A worksheet has no more columns than this.
+MAX_SHEET_COLUMNS = 16_384
+
 _NS = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 _REL_NS = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
 _PKG_REL_NS = "{http://schemas.openxmlformats.org/package/2006/relationships}"
 _CELL_REF = re.compile(r"^([A-Z]+)(\d+)$")
-_CHUNK = 20000
-# Office writes these owner files beside open workbooks; they are not reports.
-LOCK_PREFIX = "~$"
+_BATCH_CHARS = 4_000_000
 
 
-class _Rows:
-    """Accumulates output rows and flushes them as pandas frames."""
+class Record(NamedTuple):
+    """One record: its number (the header is 1), its cells, and how many of them hold text."""
 
-    def __init__(self) -> None:
-        self.cols: dict[str, list] = {k: [] for k in
-                                      ("path", "sheet_count", "row_number", "position",
-                                       "value", "is_string", "status", "reason", "content_hash")}
-        self.digest: str | None = None
-
-    def cell(self, path, sheets, row, pos, value, is_string):
-        c = self.cols
-        c["path"].append(path)
-        c["sheet_count"].append(sheets)
-        c["row_number"].append(row)
-        c["position"].append(pos)
-        c["value"].append(value)
-        c["is_string"].append(is_string)
-        c["status"].append(None)
-        c["reason"].append(None)
-        c["content_hash"].append(None)
-
-    def status(self, path, sheets, status, reason):
-        c = self.cols
-        c["path"].append(path)
-        c["sheet_count"].append(sheets)
-        c["row_number"].append(None)
-        c["position"].append(None)
-        c["value"].append(None)
-        c["is_string"].append(None)
-        c["status"].append(status)
-        c["reason"].append(reason)
-        c["content_hash"].append(self.digest)
-
-    def __len__(self) -> int:
-        return len(self.cols["path"])
-
-    def frame(self) -> pd.DataFrame:
-        df = pd.DataFrame(self.cols)
-        df["sheet_count"] = df["sheet_count"].astype("Int32")
-        df["row_number"] = df["row_number"].astype("Int64")
-        df["position"] = df["position"].astype("Int32")
-        df["is_string"] = df["is_string"].astype("boolean")
-        digest = self.digest
-        self.__init__()
-        self.digest = digest
-        return df
-
-
-def csv_records(content: bytes) -> list[list[str]]:
-    """Non-blank records of a UTF-8 CSV file (raises UnicodeDecodeError)."""
+    number: int
+    cells: list[str | None]
+    text_cells: int
+
+
+def unique_names(header: list[str | None]) -> list[str]:
+    """Column names of a header: an empty field becomes ``Unnamed: N`` (N its
+    zero-based position), and a repeated name gets the next free ``.1``, ``.2``."""
+    names: dict[str, None] = {}
+    repeats: dict[str, int] = {}
+    for position, field in enumerate(header):
+        base = name = field or f"Unnamed: {position}"
+        while name in names:
+            repeats[base] = repeats.get(base, 0) + 1
+            name = f"{base}.{repeats[base]}"
+        names[name] = None
+    return list(names)
+
+
+def csv_records(text: str, separator: str = ",") -> Iterator[Record]:
+    """Records of delimited text; lines that are empty or only spaces don't count."""
     csv.field_size_limit(sys.maxsize)  # a field may be as long as the file
-    text = content.decode("utf-8")
-    if text.startswith("\ufeff"):
-        text = text[1:]
-    return [r for r in csv.reader(io.StringIO(text, newline="")) if r]
-
-
-def _decode_csv(path: str, content: bytes, out: _Rows) -> None:
-    try:
-        records = csv_records(content)
-    except UnicodeDecodeError as err:
-        out.status(path, None, FAILED, f"not valid UTF-8 at byte {err.start}")
-        return
-    except csv.Error as err:
-        out.status(path, None, FAILED, f"malformed CSV: {err}")
-        return
-    if not records:
-        out.status(path, None, FAILED, "no header row")
-        return
-    width = len(records[0])
-    problem = None
-    for i, rec in enumerate(records, start=1):
-        if i > 1 and len(rec) > width and problem is None:
-            problem = f"record {i} has {len(rec)} fields, header has {width}"
-        # Short records read as missing values in the absent columns.
-        rec = rec + [""] * (width - len(rec))
-        for pos, value in enumerate(rec):
-            out.cell(path, None, i, pos, value, True)
-    out.status(path, None, FAILED if problem else LOADED, problem)
-
-
-def _column_index(letters: str) -> int:
-    n = 0
-    for ch in letters:
-        n = n * 26 + (ord(ch) - 64)
-    return n - 1
+    line = ""
+
+    def lines() -> Iterator[str]:
+        nonlocal line
+        for line in io.StringIO(text, newline=""):
+            yield line
+
+    number = 0
+    for fields in csv.reader(lines(), delimiter=separator):
+        if line.strip(" \r\n") or any(f.strip(" ") for f in fields):
+            number += 1
+            yield Record(number, fields, sum(f != "" for f in fields))
 
 
 def _text_of(elem) -> str:
     return "".join(t.text or "" for t in elem.iter(f"{_NS}t"))
 
 
-def _first_sheet(z: zipfile.ZipFile) -> tuple[str, int]:
-    wb = ElementTree.fromstring(z.read("xl/workbook.xml"))
-    sheets = list(wb.iter(f"{_NS}sheet"))
-    if not sheets:
-        raise ValueError("workbook has no sheets")
-    rid = sheets[0].get(f"{_REL_NS}id")
-    target = None
-    if "xl/_rels/workbook.xml.rels" in z.namelist():
-        rels = ElementTree.fromstring(z.read("xl/_rels/workbook.xml.rels"))
-        for rel in rels.iter(f"{_PKG_REL_NS}Relationship"):
-            if rel.get("Id") == rid:
-                target = rel.get("Target")
-    if target is None:
+class Workbook:
+    """The first sheet of an XLSX file."""
+
+    def __init__(self, content: bytes) -> None:
+        self._zip = zipfile.ZipFile(io.BytesIO(content))
+        parts = self._zip.namelist()
+        sheets = list(ElementTree.fromstring(self._zip.read("xl/workbook.xml")).iter(f"{_NS}sheet"))
+        if not sheets:
+            raise ValueError("workbook has no sheets")
+        self.sheet_count = len(sheets)
         target = "worksheets/sheet1.xml"
-    part = target.lstrip("/") if target.startswith("/") else posixpath.normpath("xl/" + target)
-    return part, len(sheets)
-
-
-def _shared_strings(z: zipfile.ZipFile) -> list[str]:
-    if "xl/sharedStrings.xml" not in z.namelist():
-        return []
-    root = ElementTree.fromstring(z.read("xl/sharedStrings.xml"))
-    return [_text_of(si) for si in root.iter(f"{_NS}si")]
-
-
-def _decode_xlsx(path: str, content: bytes, out: _Rows) -> None:
-    try:
-        z = zipfile.ZipFile(io.BytesIO(content))
-        part, n_sheets = _first_sheet(z)
-        shared = _shared_strings(z)
-        sheet_xml = z.open(part)
-    except Exception as err:  # damaged archives raise errors of many kinds; none may stop the other files
-        out.status(path, None, FAILED, f"not a readable workbook: {type(err).__name__}: {err}"[:300])
-        return
-    try:
-        row_no = 0
-        for _event, elem in ElementTree.iterparse(sheet_xml, events=("end",)):
-            if elem.tag != f"{_NS}row":
-                continue
-            r = elem.get("r")
-            row_no = int(r) if r else row_no + 1
-            pos = -1
-            for c in elem.iter(f"{_NS}c"):
-                ref = c.get("r")
-                m = _CELL_REF.match(ref) if ref else None
-                pos = _column_index(m.group(1)) if m else pos + 1
-                kind = c.get("t", "n")
-                if kind == "inlineStr":
-                    is_el = c.find(f"{_NS}is")
-                    value = _text_of(is_el) if is_el is not None else None
-                else:
-                    v = c.find(f"{_NS}v")
-                    value = v.text if v is not None else None
-                    if kind == "s" and value is not None:
-                        value = shared[int(value)]
-                if value is None:
+        if "xl/_rels/workbook.xml.rels" in parts:
+            relations = ElementTree.fromstring(self._zip.read("xl/_rels/workbook.xml.rels"))
+            for relation in relations.iter(f"{_PKG_REL_NS}Relationship"):
+                if relation.get("Id") == sheets[0].get(f"{_REL_NS}id"):
+                    target = relation.get("Target")
+        self._part = target.lstrip("/") if target.startswith("/") else posixpath.normpath("xl/" + target)
+        self._shared: list[str] = []
+        if "xl/sharedStrings.xml" in parts:
+            strings = ElementTree.fromstring(self._zip.read("xl/sharedStrings.xml"))
+            self._shared = [_text_of(item) for item in strings.iter(f"{_NS}si")]
+
+    def records(self) -> Iterator[Record]:
+        """Sheet rows that hold a cell, under their row numbers."""
+        number = 0
+        with self._zip.open(self._part) as sheet:
+            for _event, row in ElementTree.iterparse(sheet):
+                if row.tag != f"{_NS}row":
                     continue
-                out.cell(path, n_sheets, row_no, pos, value, kind in ("s", "inlineStr", "str"))
-            elem.clear()
-    except Exception as err:
-        out.status(path, n_sheets, FAILED, f"unreadable sheet: {type(err).__name__}: {err}"[:300])
-        return
-    out.status(path, n_sheets, LOADED, None)
-
-
-def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    out = _Rows()
-    for batch in batches:
-        for path, content, reader in zip(batch["path"], batch["content"], batch["reader"]):
-            out.digest = hashlib.sha256(bytes(content)).hexdigest()
-            if posixpath.basename(path).startswith(LOCK_PREFIX):
-                out.status(path, None, SKIPPED, "office lock file")
-            elif reader == "csv":
-                _decode_csv(path, bytes(content), out)
-            elif reader == "xlsx":
-                _decode_xlsx(path, bytes(content), out)
-            else:
-                out.status(path, None, SKIPPED, "unsupported file type")
-            if len(out) >= _CHUNK:
-                yield out.frame()
-    if len(out):
-        yield out.frame()
-
-
-def decode_cells(files: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Long cells and per-file status rows of classified report files.
-
-    ``files`` needs ``path``, ``content`` and ``reader``.  A folder scan
-    already spreads files over many tasks, and then the bytes are decoded
-    where they were read.  Only an input with fewer partitions than the
-    cluster's parallelism (a small stored table of files) is first spread
-    by a hash of the path, so that one task never decodes a whole folder.
-    Status rows have null ``row_number``.
+                number = int(row.get("r") or number + 1)
+                cells: list[str | None] = []
+                text_cells, position = 0, -1
+                for cell in row.iter(f"{_NS}c"):
+                    position = self._position(cell.get("r"), position + 1)
+                    value, is_text = self._value(cell)
+                    if value is not None:
+                        cells.extend([None] * (position + 1 - len(cells)))
+                        cells[position] = value
+                        text_cells += is_text and value != ""
+                row.clear()
+                if cells:
+                    yield Record(number, cells, text_cells)
+
+    @staticmethod
+    def _position(reference: str | None, following: int) -> int:
+        match = _CELL_REF.match(reference or "")
+        if match:
+            following = -1
+            for letter in match.group(1):
+                following = (following + 1) * 26 + ord(letter) - ord("A")
+        if following >= MAX_SHEET_COLUMNS:
+            raise ValueError(f"cell {reference} lies outside the sheet")
+        return following
+
+    def _value(self, cell) -> tuple[str | None, bool]:
+        kind = cell.get("t", "n")
+        if kind == "inlineStr":
+            inline = cell.find(f"{_NS}is")
+            return (None if inline is None else _text_of(inline)), True
+        stored = cell.find(f"{_NS}v")
+        value = None if stored is None else stored.text
+        if kind == "s" and value is not None:
+            value = self._shared[int(value)]
+        return value, kind in ("s", "str")
+
+
+class _Rows:
+    """Output rows, given as Arrow batches of bounded size."""
+
+    def __init__(self) -> None:
+        self._rows: list[dict] = []
+        self._chars = 0
+
+    def add(self, **row) -> Iterator[pa.RecordBatch]:
+        self._rows.append(row)
+        self._chars += 100 + sum(len(c or "") + 20 for c in row.get("cells", ()))
+        if self._chars >= _BATCH_CHARS:
+            yield from self.flush()
+
+    def flush(self) -> Iterator[pa.RecordBatch]:
+        if self._rows:
+            yield pa.RecordBatch.from_pylist(self._rows, schema=_ARROW_SCHEMA)
+        self._rows, self._chars = [], 0
+
+
+def _opened(content: bytes, reader: str, encoding: str | None,
+            separator: str | None) -> tuple[Callable[[], Iterator[Record]], int | None]:
+    """A function that reads the file's records from the start, and its number of sheets."""
+    if reader == "xlsx":
+        book = Workbook(content)
+        return book.records, book.sheet_count
+    encoding = encoding or "utf-8"
+    if encoding not in ENCODINGS:
+        raise ValueError(f"unknown encoding {encoding!r}")
+    text = content.decode(encoding).removeprefix("\ufeff")
+    return lambda: csv_records(text, separator or ","), None
+
+
+def _layout(records: Iterator[Record], reader: str) -> list[str]:
+    """Names of all columns; raises an error if any record can't be read."""
+    header: list[str | None] = []
+    width = 0
+    for record in records:
+        if record.number == 1:
+            header = record.cells
+        elif reader == "csv" and len(record.cells) > len(header):
+            raise ValueError(f"record {record.number} has {len(record.cells)} fields, header has {len(header)}")
+        width = max(width, len(record.cells))
+    if reader == "csv" and not header:
+        raise ValueError("no header row")
+    return unique_names(header + [None] * (width - len(header)))
+
+
+def decode_records(files: DataFrame, name_form: Callable[[str], str] | None = None,
+                   last_row: int | None = None) -> DataFrame:
+    """Records and status of report files, as ``RECORD_SCHEMA``.
+
+    ``files`` has ``path``, ``content`` and ``reader`` ('csv' or 'xlsx'; files
+    with another reader are skipped, the reader's name being the reason), and
+    may have ``encoding`` (see ``ENCODINGS``) and ``separator``; null means
+    UTF-8 and a comma.  Each record comes with the names of the file's columns,
+    passed through ``name_form``; cells that it lacks are null.  The header is
+    record 1.  Status rows have a null ``row_number``.
+
+    With ``last_row`` only the first rows are read, and later ones are not
+    checked.  Files are decoded where they were read, without a shuffle.
     """
-    spark = files.sparkSession
-    n = partitions or spark.sparkContext.defaultParallelism
-    selected = files.select("path", "content", "reader")
-    if selected.rdd.getNumPartitions() < n:
-        selected = selected.repartition(n, "path")
-    return selected.mapInPandas(_decode_batches, CELL_SCHEMA)
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = _Rows()
+        for batch in batches:
+            for i in range(batch.num_rows):
+                path, content, reader, encoding, separator = (column[i].as_py() for column in batch.columns)
+                content = content or b""
+                outcome = {"path": path, "content_hash": hashlib.sha256(content).hexdigest()}
+                if reader not in ("csv", "xlsx"):
+                    yield from rows.add(**outcome, status=SKIPPED, reason=reader)
+                    continue
+                try:
+                    read, outcome["sheet_count"] = _opened(content, reader, encoding, separator)
+
+                    def records() -> Iterator[Record]:
+                        return takewhile(lambda r: last_row is None or r.number <= last_row, read())
+
+                    names = _layout(records(), reader)
+                except Exception as err:  # damaged files raise errors of many kinds; none may stop the others
+                    yield from rows.add(**outcome, status=FAILED, reason=f"{type(err).__name__}: {err}"[:300])
+                    continue
+                if name_form:
+                    names = [name_form(name) for name in names]
+                for number, cells, text_cells in records():
+                    yield from rows.add(path=path, row_number=number, names=names, text_cells=text_cells,
+                                        cells=cells + [None] * (len(names) - len(cells)),
+                                        sheet_count=outcome.get("sheet_count"))
+                yield from rows.add(**outcome, status=LOADED)
+        yield from rows.flush()
+
+    options = [F.col(c) if c in files.columns else F.lit(None).cast("string").alias(c)
+               for c in ("encoding", "separator")]
+    return files.select("path", "content", "reader", *options).mapInArrow(decode, RECORD_SCHEMA)

@@ -11,7 +11,7 @@ from conftest import values
 from partsmith.functions import numbers
 from partsmith.plans import catalog, resolution
 from partsmith.session import read_table
-from partsmith.sources.decode import FAILED, LOADED, decode_cells
+from partsmith.sources.decode import FAILED, LOADED, decode_records
 
 
 @pytest.mark.parametrize(("rule", "text", "want"), [
@@ -46,7 +46,7 @@ def test_damaged_workbooks_and_long_fields_leave_other_files_alone(spark):
             bad[rng.randrange(len(bad))] = rng.randrange(256)
         files.append((f"bad{i}.xlsx", bytes(bad), "xlsx"))
     table = spark.createDataFrame(files, "path string, content binary, reader string")
-    status = {r["path"]: r["status"] for r in decode_cells(table).where("row_number is null").collect()}
+    status = {r["path"]: r["status"] for r in decode_records(table).where("row_number is null").collect()}
     assert len(status) == 62 and set(status.values()) == {LOADED, FAILED}
     assert status["good.xlsx"] == status["long.csv"] == LOADED
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from partsmith.operators import reports as rep
 from partsmith.plans import reports as jobs
+from partsmith.sources.decode import unique_names
 from partsmith.sources.files import list_report_files
 
 NS = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
@@ -69,17 +70,13 @@ def test_listing(spark):
 
 def test_csv_headers_and_cells(spark):
     df = files_table(spark, [("r/ok.csv", CSV_OK), ("r/wide.csv", CSV_WIDE), ("r/latin.csv", CSV_LATIN)])
-    cells = jobs._cells(jobs._decoded(df, ("csv",)))
-    names = rep.header_names(cells, 1)
-    snake = {(r.path, r.position): r.column_name for r in
-             names.select("path", "position", rep.snake_name(F.col("column_name")).alias("column_name")).collect()}
+    snake = {(r.path, r.position): r.column_name for r in jobs.csv_headers(df, rep.snake_text).collect()}
     assert snake[("r/ok.csv", 0)] == "qty" and snake[("r/ok.csv", 1)] == "qty.1"
     assert snake[("r/ok.csv", 2)] == "unnamed:_2" and snake[("r/ok.csv", 4)] == "unit_cost_usd"
     assert ("r/latin.csv", 0) not in snake
     # A title row is the header record: later, wider records add no names.
     assert snake[("r/wide.csv", 0)] == "title_only" and ("r/wide.csv", 1) not in snake
-    folded = {r.position: r.name for r in names.where("path = 'r/ok.csv'")
-              .select("position", rep.fold_name(F.col("column_name")).alias("name")).collect()}
+    folded = {r.position: r.column_name for r in jobs.csv_headers(df, rep.fold_text).where("path = 'r/ok.csv'").collect()}
     assert folded[3] == "cafe no"
     rows = {(r.row_number, r.column_name): r.value for r in jobs.read_csv_cells(df).collect()}
     assert rows[(2, "Qty")] == "1,234" and rows[(2, "Unnamed: 2")] == 'say "hi"\nthere'
@@ -106,8 +103,7 @@ def test_workbooks_consolidate_and_header_rows(spark, tmp_path):
     assert [g for g in got if g[0] == "w/copy.XLSX"] == sorted(("w/copy.XLSX",) + w for w in want_one)
     st = {r.path: r.status for r in status.collect()}
     assert st["w/two.xlsx"] == "skipped" and st["w/~$one.xlsx"] == "skipped" and st["w/bad.xlsx"] == "failed"
-    decoded = jobs._decoded(df, ("xlsx",))
-    rows = {r.path: r.header_row for r in jobs.header_rows(jobs._cells(decoded)).collect()}
+    rows = {r.path: r.header_row for r in jobs.header_rows(df.withColumn("reader", F.lit("xlsx"))).collect()}
     assert rows["w/late.xlsx"] == 2 and rows["w/one.xlsx"] == 0
 
 
@@ -149,6 +145,66 @@ def test_normalize_report_folder(spark, tmp_path):
     assert [r.column_name for r in ignored] == ["extra"]
 
 
+RULE_SCHEMA = ("rule_id long, report_name string, original_column_name string, desired_standard_name string, "
+               "rule string, is_new_field string, derived_from string, format_notes string")
+
+
+def test_repeated_names_take_the_next_free_suffix():
+    assert unique_names(["Qty", "Qty.1", "Qty", "", "Qty"]) == ["Qty", "Qty.1", "Qty.2", "Unnamed: 3", "Qty.3"]
+
+
+def test_added_rules_apply_to_the_later_of_two_columns(spark, tmp_path):
+    rules = spark.createDataFrame([(1, "R", "State", "Status", "odd", "no", None, None),
+                                   (2, "R", "Status", "Status", "odd", "no", None, None)], RULE_SCHEMA)
+    files = files_table(spark, [("a.csv", b"Status,State\n x ,\t OPEN \n,N/A\n"), ("b.csv", b"Status\n Shut\n"),
+                                ("c.csv", b"Other\n1\n")])
+    odd = {"odd": lambda value: F.lower(rep.py_strip(value))}
+    got = {tuple(r) for r in jobs.ruled_values(files, rules, odd).collect()}
+    assert got == {("a.csv", 2, "Status", "open"), ("a.csv", 3, "Status", None), ("b.csv", 2, "Status", "shut")}
+    jobs.normalize_report_folder(files, rules, str(tmp_path / "out"), odd)
+    processed = spark.read.parquet(str(tmp_path / "out/processed"))
+    assert {r.Status for r in processed.collect()} == {"open", None, "shut"}
+
+
+def test_named_report_keeps_raw_columns_beside_targets(spark, tmp_path):
+    rules = spark.createDataFrame(
+        [(1, "Parts", "Mfg Model", "ModelNo", None, "no", None, "alnum, lowercase"),
+         (2, "Parts", "quantity", "Quantity", None, "no", None, "Whole Number"),
+         (3, "Parts", "CIFA ID", "ItemNo", None, "no", None, "pad to 9"),
+         (4, "Parts", None, "Index", None, "yes", None, None),
+         (5, "Sites", "Address", "Address", None, "no", None, "text")], RULE_SCHEMA)
+    files = files_table(spark, [("p/a.csv", b"ItemID,CIFA ID, Mfg Model ,QUANTITY,Note\nX-1,12,AB-1 x,7.9,n\n"),
+                                ("p/b.csv", b"Address,Note\nsome road,n\n")])
+    out = jobs.normalize_named_files(files, rules, "Parts", str(tmp_path / "out"))
+    assert out.columns == ["row_number", "Mfg Model", "ModelNo", "Quantity", "ItemNo", "Index", "ItemID", "CIFA ID",
+                           "QUANTITY_raw", "Note", "source_file"]
+    assert [tuple(r) for r in out.collect()] == [
+        ("2", "AB-1 x", "ab1x", "7", "000000012", "x1|000000012", "X-1", "12", "7.9", "n", "p/a.csv")]
+
+
+def test_exports_use_their_own_encoding_and_separator(spark, tmp_path):
+    header = "CIFA Number; Mfg Part Number ;Inventory Item Status Code;Manufacturer Name\n"
+    files = [("in/a.csv", (header + "  \n1;é;Inactive;m\n2;\"a;\nb\"; Inactive\n").encode("latin-1"), "latin-1", ";"),
+             ("in/b.CSV", "mfg part number,Mfg Part Number\nü,x\n".encode("utf-16"), "utf-16", None),
+             ("in/c.csv", b"a\n1\n", "cp500", None), ("in/d.csv", "é".encode("latin-1"), None, None),
+             ("in/sub/e.csv", b"cifa number\n5\n", None, None)]
+    (spark.createDataFrame([(p, bytearray(c), e, s) for p, c, e, s in files],
+                           "path string, content binary, encoding string, separator string")
+     .write.parquet(str(tmp_path / "catalog_exports.parquet")))
+    got = {tuple(r) for r in jobs.load_catalog_exports(spark, str(tmp_path), "in").collect()}
+    assert got == {("in/a.csv", 3, "2", "a;\nb", None, None, " Inactive"), ("in/b.CSV", 2, None, "ü", None, None, None)}
+
+
+def test_rule_workbooks_load_as_stored(spark, tmp_path):
+    book = make_xlsx([[["Rule", "Original Cölumn Name", "RULE"], [None], [" Text ", "Qty", "x"], ["N/A", "", ""]]])
+    (files_table(spark, [("r/a.xlsx", book), ("r/bad.xlsx", b"PK"), ("r/~$a.xlsx", book)])
+     .write.parquet(str(tmp_path / "rule_workbooks.parquet")))
+    got = {(r.path, r.row_number, r.original_column_name, r.rule, r.report_name)
+           for r in jobs.load_rule_workbooks(spark, str(tmp_path)).collect()}
+    assert got == {(p, n, c, rule, None) for p in ("r/a.xlsx", "r/~$a.xlsx")
+                   for n, c, rule in ((3, "Qty", " Text "), (4, None, None))}
+
+
 def test_dataframe_header_renaming(spark):
     df = spark.createDataFrame([(1, 2, 3)], "`Unit Cost (USD)` int, ` Item Name ` int, `Café No` int")
     assert rep.snake_case_columns(df).columns == ["unit_cost_usd", "item_name", "café_no"]
