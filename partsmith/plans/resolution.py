@@ -13,10 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import catalog as cat
+from ..functions.similarity import token_sort_key
+from ..functions.text import clean_part_number, manufacturer_key
 from ..operators import resolution as res
+from ..operators.components import connected_components
+from ..operators.similarity_join import ratio_pairs
 from ..session import cut_lineage, new_output_path, read_table
 from ..sinks.tables import write_table
-from .matching import similar_records
+from .matching import THRESHOLD, similar_records
 
 
 def combined_catalog(spark: SparkSession, tables_dir: str, *, clean: bool = True,
@@ -79,3 +83,35 @@ def resolve_duplicate_parts(spark: SparkSession, tables_dir: str,
     combined = cut_lineage(combined)
     mapping = parent_mapping_of(combined)
     return write_table(res.apply_cross_references(combined, mapping), path)
+
+
+def duplicate_clusters(items: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    """``(row_ord, cluster_id, cluster_size)`` of likely duplicates.
+
+    Rows of one maker are linked when their cleaned part numbers score at
+    least ``threshold`` by token sort; linked rows, over any number of links,
+    form a cluster named by its lowest ``row_ord``.  A row without maker or
+    part number stands alone.  Rows with equal makers and part numbers are
+    one node, so repeated parts add no links.
+    """
+    rows = cut_lineage(items.select(
+        "row_ord", F.nullif(manufacturer_key("manufacturer_name"), F.lit("")).alias("maker"),
+        F.nullif(token_sort_key(clean_part_number("mfg_part_number")), F.lit("")).alias("part")))
+    nodes = cut_lineage(rows.where("maker IS NOT NULL AND part IS NOT NULL")
+                        .groupBy("maker", "part").agg(F.min("row_ord").alias("node")))
+    parts = nodes.select("part").distinct()
+    pairs = ratio_pairs(parts.select(F.col("part").alias("a")), parts.select(F.col("part").alias("b")), threshold)
+    links = (pairs.where("a < b")
+             .join(nodes.select(F.col("part").alias("a"), "maker", F.col("node").alias("node_a")), "a")
+             .join(nodes.select(F.col("part").alias("b"), "maker", F.col("node").alias("node_b")), ["b", "maker"])
+             .select(F.col("node_a").alias("a"), F.col("node_b").alias("b")))
+    clustered = cut_lineage(
+        rows.join(nodes, ["maker", "part"], "left").join(connected_components(links), "node", "left")
+        .select("row_ord", F.coalesce("component", "node", "row_ord").alias("cluster_id")))
+    sizes = clustered.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size"))
+    return clustered.join(sizes, "cluster_id").select("row_ord", "cluster_id", "cluster_size")
+
+
+def cluster_duplicate_parts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clusters of one maker's catalog rows with similar part numbers."""
+    return duplicate_clusters(read_table(spark, tables_dir, "catalog_items"))
