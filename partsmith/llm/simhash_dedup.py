@@ -24,8 +24,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_digest
 
-from partsmith.llm.components import connected_components
 from partsmith.llm.tables import drop_documents, materialize, whole_text
+from partsmith.operators.components import connected_components
 from partsmith.session import read_table
 
 BITS = 64

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from partsmith.llm import (decontamination, exact_dedup, license_scan, packing, pseudonyms, quality, simhash_dedup,
                            token_counts, toxicity)
-from partsmith.llm.components import connected_components
 from partsmith.llm.conversation_digests import digest_conversations
+from partsmith.operators.components import connected_components
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint, file string, length int"
 PASSAGE = " ".join(f"p{i}" for i in range(40))
