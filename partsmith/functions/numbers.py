@@ -66,12 +66,11 @@ def zero_pad(c: Column | str, width: int = ID_WIDTH) -> Column:
 
     Text of ``width`` or more characters is returned whole, never cut.
     """
-    v = _col(c)
-    signed = F.concat(F.substring(v, 1, 1), F.lpad(F.substring(v, 2, 1 << 30), width - 1, "0"))
-    return (F.when(v.isNull(), F.lit(None).cast("string"))
-            .when(F.length(v) >= width, v)
-            .when(v.rlike(r"^[+-]"), signed)
-            .otherwise(F.lpad(v, width, "0")))
+    # All zeros are put in, then those that aren't needed go: the text occurs
+    # only once, so that the expressions padded with this stay small.
+    filled = F.regexp_replace(_col(c), "^([+-]?)", "$1" + "0" * width)
+    spare = rf"^(?:([+-])0{{0,{width}}}(?=(?s:.{{{width - 1}}}))|0{{0,{width}}}(?=(?s:.{{{width}}})))"
+    return F.regexp_replace(filled, spare, "$1")
 
 
 def pad_text_id(c: Column | str) -> Column:

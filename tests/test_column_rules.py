@@ -70,3 +70,9 @@ def test_address_parts_first_match(spark):
     assert values(spark, address.city, [a]) == ["Oak Street Springfield"]
     assert values(spark, address.state, [a, "ILX 5"]) == ["IL", None]
     assert values(spark, address.zip_code, [a, "12345 Main St", "123456"]) == ["62704-1234", "12345", None]
+
+
+def test_zero_padding_equals_zfill(spark):
+    texts = ["", "-", "+1", "-12", "12", "0012", "00000000012", "-00000012", "-000000012", "123456789", "-12345678",
+             "a\nb", "é😀", "😀" * 9, "1-2", None]
+    assert values(spark, numbers.zero_pad, texts) == [t if t is None else t.zfill(9) for t in texts]
