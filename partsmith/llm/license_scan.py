@@ -45,6 +45,12 @@ NOTICES = (
     ("gnu lesser general public license", "lgpl"),
 )
 
+#: Words that tell a version from others; without them, a text says no more than the phrase inside the notice.
+VERSION_WORDS = {"apache-2.0": "2", "gpl-3.0": "3", "gpl-2.0": "2", "cc-by-nc-4.0": "nc 4", "cc-by-sa-4.0": "sa 4"}
+
+#: Labels of each phrase and of the notices that contain it.
+_INSIDE = {(base, label) for phrase, base in PHRASES for notice, label in NOTICES if f" {phrase} " in f" {notice} "}
+
 #: Share of a notice's words that must be found in order.
 NOTICE_SIMILARITY = 0.8
 
@@ -101,19 +107,28 @@ def candidate_spans(docs: DataFrame) -> DataFrame:
     return merged.join(F.broadcast(needed), "template").where("hits >= votes").select("doc_id", "template", "low", "high")
 
 
-def _verify(words: list[bytes], phrase: list[bytes], exact: bool, low: int, high: int) -> tuple[int, float]:
-    """(first word, share of the phrase's words found in order) of the best place in a span."""
+def _verify(words: list[bytes], phrase: list[bytes], label: str, exact: bool, low: int, high: int) -> tuple[int, float]:
+    """(first word, share of the phrase's words found in order) of the best place in a span.
+
+    The share is zero if a word is missing that tells the version.
+    """
     if exact:
         return low, float(words[low:low + len(phrase)] == phrase)
     low = max(0, low)
     found = words[low:high + len(phrase) + DIAGONAL_GAP]
     blocks = SequenceMatcher(None, phrase, found, autojunk=False).get_matching_blocks()
-    return low + blocks[0].b, sum(b.size for b in blocks) / len(phrase)
+    shared = [word for b in blocks for word in phrase[b.a:b.a + b.size]]
+    versioned = set(words_of(VERSION_WORDS.get(label, ""))) <= set(shared)
+    return low + blocks[0].b, versioned * len(shared) / len(phrase)
 
 
 def _outdone(span: dict, others: list[dict]) -> bool:
-    """Whether a span overlaps a more similar one, as one version of a notice does with another."""
-    return any(o["similarity"] > span["similarity"] and o["first_word"] < span["first_word"] + span["n_words"]
+    """Whether a span overlaps a more similar one, as one version of a notice does with another.
+
+    A phrase that belongs to the notice's own words doesn't outdo it.
+    """
+    return any(o["similarity"] > span["similarity"] and not (o["exact"] and (o["label"], span["label"]) in _INSIDE)
+               and o["first_word"] < span["first_word"] + span["n_words"]
                and span["first_word"] < o["first_word"] + o["n_words"] for o in others)
 
 
@@ -139,7 +154,7 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
             words, kept = words_of(text), []
             for span in found if found is not None else ():
                 phrase, label, exact = templates[span["template"]]
-                first, similarity = _verify(words, phrase, exact, span["low"], span["high"])
+                first, similarity = _verify(words, phrase, label, exact, span["low"], span["high"])
                 if similarity >= (1 if exact else NOTICE_SIMILARITY):
                     kept.append({"first_word": first, "n_words": len(phrase), "label": label, "exact": exact,
                                  "similarity": similarity})

@@ -117,6 +117,24 @@ def test_licenses_and_counts_and_personal_data(docs):
     assert [r["doc_id"] for r in changed] == [9]
 
 
+def test_notices_with_one_word_changed_keep_their_label(spark):
+    # Licence notices with a word replaced or left out, made up for the test.
+    texts, want = [], []
+    for notice, label in license_scan.NOTICES:
+        words, version = notice.split(), license_scan.VERSION_WORDS.get(label, "").split()
+        for at, word in enumerate(words):
+            # "gnu general public license" is a licence of its own.
+            if word not in version and word != "lesser":
+                texts += [" ".join(["so", *words[:at], *other, *words[at + 1:], "end"]) for other in (["zzz"], [])]
+                want += [label] * 2
+    texts += ["licensed under CC BY 4.0", "licensed under the Apache License, Version 1.0",
+              "this work is licensed under the GNU General Public License"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    got = {r["doc_id"]: {s["label"] for s in r["spans"]} for r in license_scan.scan_licenses(docs).collect()}
+    assert [(t, w) for i, (t, w) in enumerate(zip(texts, want, strict=False)) if w not in got[i]] == []
+    assert [got[i] for i in range(len(want), len(texts))] == [{"cc-by"}, {"apache"}, {"gpl"}]
+
+
 def _labelled(spark):
     # Abusive and junk texts made up for the test.
     rng = random.Random(2)
