@@ -4,7 +4,8 @@ A window as long as the item slides over every document, and each window gets
 a SimHash of its word shingles.  A window is a candidate if its fingerprint
 is within a radius of the item's.  Fingerprints are cut into blocks: within
 the radius, some block differs in no more than its share of the bits, so a
-table of such block values misses no fingerprint.  Candidates are then
+table of such block values misses no fingerprint.  Windows end with their
+text; a text shorter than the window is one by itself.  Candidates are then
 compared by their actual shingles, weighted by how often they occur.
 """
 
@@ -72,6 +73,24 @@ def _window_prints(counts: np.ndarray, length: int, kind: type) -> np.ndarray:
     return np.packbits(ones > length // 2).view(np.uint64)
 
 
+def _last_windows(bounds: np.ndarray, shortest: int, length: int, similarity: float) -> tuple[np.ndarray, np.ndarray]:
+    """(starts, ends) of windows below ``length`` that end with their text, down to the shortest item.
+
+    A text that is shorter still is a window as a whole, unless it is too short to be similar to any item.
+    """
+    low, high = bounds[:-1], bounds[1:]
+    enough = high - low + 1 > similarity * shortest
+    sizes = np.arange(shortest, max(length, shortest + 1))
+    starts = np.maximum(high[enough, None] - sizes, low[enough, None])
+    return starts.reshape(-1), np.repeat(high[enough], len(sizes))
+
+
+def _prints_between(counts: np.ndarray, starts: np.ndarray, ends: np.ndarray, kind: type) -> np.ndarray:
+    """SimHash of the shingles from each start to its end."""
+    ones = (counts[ends] - counts[starts]).view(kind)
+    return np.packbits(ones > ((ends - starts) // 2)[:, None]).view(np.uint64)
+
+
 def _count_type(length: int) -> type:
     return np.uint8 if length < 2 ** 8 else np.uint32
 
@@ -122,12 +141,15 @@ def find_items(texts: list[np.ndarray], items: list[np.ndarray], index: list[Win
     longest = max(w.length for w in index)
     kind = _count_type(longest)
     spots: dict[tuple[int, int], list[int]] = {}
+    last = [_last_windows(bounds, min(len(items[i]) for i in w.items), w.length, similarity) for w in index]
     for begin in range(0, len(every), STRETCH):
         counts = _bit_counts(every[begin:begin + STRETCH + longest - 1], kind)
-        for window in index:
-            if len(counts) <= window.length:
-                continue
+        for window, (starts, ends) in zip(index, last, strict=True):
+            here = (starts >= begin) & (starts < begin + STRETCH)
+            starts, ends = starts[here] - begin, ends[here] - begin
             prints = _window_prints(counts, window.length, kind)[:STRETCH]
+            whole = len(prints)
+            prints = np.concatenate((prints, _prints_between(counts, starts, ends, kind)))
             blocks = prints.view(np.uint16).reshape(-1, BLOCKS)
             near = window.near_blocks[0][blocks[:, 0]]
             for block in range(1, BLOCKS):
@@ -135,10 +157,16 @@ def find_items(texts: list[np.ndarray], items: list[np.ndarray], index: list[Win
             maybe = np.flatnonzero(near)
             prints = prints[maybe]
             for item, own in zip(window.items, window.prints, strict=True):
-                found = maybe[np.bitwise_count(prints ^ own) <= radius] + begin
-                for spot, text in zip(found.tolist(), (np.searchsorted(bounds, found, "right") - 1).tolist(), strict=True):
-                    spots.setdefault((text, item), []).append(spot)
-    for (text, item), at in spots.items():
+                found = maybe[np.bitwise_count(prints ^ own) <= radius]
+                if not len(found):
+                    continue
+                at = begin + np.concatenate((found[found < whole], starts[found[found >= whole] - whole]))
+                text = np.searchsorted(bounds, at, "right") - 1
+                inside = (found >= whole) | (at + window.length <= bounds[text + 1])
+                for spot, own_text in zip(at[inside].tolist(), text[inside].tolist(), strict=True):
+                    spots.setdefault((own_text, item), []).append(spot)
+    for (text, item), found in spots.items():
+        at = np.unique(found)
         slack = 2 + int(2 * WINDOW_SLACK * len(items[item]))
         best = (0.0, 0)
         runs = np.split(at, np.flatnonzero(np.diff(at) > 2 * slack) + 1)

@@ -79,6 +79,21 @@ def test_items_with_changed_ends_are_found_and_others_not():
     assert found[0] == (1.0, 200) and found[1][0] >= 0.9 and set(found) == {0, 1}
 
 
+def test_texts_shorter_than_the_window_are_found_whatever_follows():
+    rng = random.Random(6)
+    make = lambda count: [b"i%d" % rng.randrange(10 ** 6) for _ in range(count)]
+    items = [make(50 + i % 8) for i in range(200)]
+    hashes = [run_hashes(i, 5) for i in items]
+    index = decontamination.build_index(hashes)
+    whole, shortened = hashes, [h[:-(len(h) // 6)] for h in hashes]
+    for texts, least in ((whole, 200), (shortened, 194)):
+        alone = [{(i, s, w) for _, i, s, w in decontamination.find_items([t], hashes, index)} for t in texts]
+        together = [set() for _ in texts]
+        for t, i, s, w in decontamination.find_items(texts, hashes, index):
+            together[t].add((i, s, w))
+        assert alone == together and sum(map(bool, alone)) >= least
+
+
 # Personal values made up for the test.
 @pytest.mark.parametrize("value", ["+1 (017) 555-7713", "4111 1111 1111 1111", "9807915762804490", "227.5.221.1",
                                    "2024-02-29", "02/28/2023", "123-45-6789", "a.b9@mail7.example.com"])
