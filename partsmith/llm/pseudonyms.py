@@ -8,8 +8,9 @@ documents, so they stay linked, and the key's owner can reverse them.
 
 from __future__ import annotations
 
-import calendar
+import bisect
 import datetime
+import functools
 import hashlib
 import hmac
 import math
@@ -87,11 +88,17 @@ def card(text: str, key: bytes, reverse: bool = False) -> str | None:
     return _refill(text, body + str((int(check_digit(body)) + code % 9 + 1) % 10))
 
 
+#: A country code: up to three digits that stand apart, or as many as the numbering plan gives it.
+_COUNTRY = re.compile(r"\+(?:\d{1,3}(?!\d)|[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})")
+
+
 def phone(text: str, key: bytes, reverse: bool = False) -> str | None:
     """Phone numbers; the country code stays, and so does the spacing."""
-    head, plus, number = text.partition(" ") if text.startswith("+") else ("", "", text)
+    country = _COUNTRY.match(text)
+    head = country[0] if country else ""
+    number = text[len(head):]
     digits = _digits(number)
-    return head + plus + _refill(number, _permuted_digits(digits, key, "phone", reverse)) if len(digits) >= 7 else None
+    return head + _refill(number, _permuted_digits(digits, key, "phone", reverse)) if len(digits) >= 7 else None
 
 
 def ip_address(text: str, key: bytes, reverse: bool = False) -> str | None:
@@ -113,16 +120,38 @@ def social_security_number(text: str, key: bytes, reverse: bool = False) -> str
     return f"{areas[code // 9999 // 99]:03}-{code // 9999 % 99 + 1:02}-{code % 9999 + 1:04}"
 
 
+@functools.cache
+def _days(month_digits: int, day_digits: int, late: bool) -> list[int]:
+    """Days from 1900 to 2099 whose month and day fit so many digits; ``late`` leaves out those up to the 12th."""
+    first, last = datetime.date(1900, 1, 1).toordinal(), datetime.date(2099, 12, 31).toordinal()
+    days = map(datetime.date.fromordinal, range(first, last + 1))
+    return [d.toordinal() for d in days
+            if d.month < 10 ** month_digits and d.day < 10 ** day_digits and (d.day > 12 or not late)]
+
+
 def date(text: str, key: bytes, reverse: bool = False) -> str | None:
-    """Dates from 1900 to 2099 as year-month-day or month/day/year; they stay dates of the same form."""
-    numbers = [int(n) for n in re.split("[-/]", text)]
-    year, month, day = numbers if "-" in text else (numbers[2], numbers[0], numbers[1])
-    if not (1900 <= year <= 2099 and 1 <= month <= 12 and 1 <= day <= calendar.monthrange(year, month)[1]):
+    """Dates from 1900 to 2099; they stay dates of the same form.
+
+    Dates with dots start with the day.  Others that end with the year start
+    with the month, or with the day if it is above 12; the latter are permuted
+    among themselves, so that their form can still be told.
+    """
+    separator = re.search(r"\D", text)[0]
+    parts = text.split(separator)
+    late = len(parts[0]) < 4 and separator != "." and int(parts[0]) > 12
+    order = (0, 1, 2) if len(parts[0]) == 4 else (2, 1, 0) if late or separator == "." else (2, 0, 1)
+    year, month, day = (parts[i] for i in order)
+    days = _days(len(month), len(day), late)
+    try:
+        old = datetime.date(int(year), int(month), int(day)).toordinal()
+    except ValueError:
         return None
-    first, last = datetime.date(1900, 1, 1).toordinal(), datetime.date(2099, 12, 31).toordinal()
-    days = permute(datetime.date(year, month, day).toordinal() - first, last - first + 1, key, "date", reverse)
-    new = datetime.date.fromordinal(first + days)
-    return f"{new:%Y-%m-%d}" if "-" in text else f"{new:%m/%d/%Y}"
+    if not days[0] <= old <= days[-1]:
+        return None
+    new = datetime.date.fromordinal(days[permute(bisect.bisect_left(days, old), len(days), key, "date", reverse)])
+    for i, value in zip(order, (new.year, new.month, new.day), strict=True):
+        parts[i] = str(value).zfill(len(parts[i]))
+    return separator.join(parts)
 
 
 def characters(text: str, key: bytes, reverse: bool = False) -> str:
@@ -155,10 +184,13 @@ def email(text: str, key: bytes, reverse: bool = False) -> str:
 KINDS: tuple[tuple[str, str, Callable[..., str | None]], ...] = (
     ("email", r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+", email),
     ("ip", r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?![\w]|\.\d)", ip_address),
-    ("date", r"(?<![\w/-])(?:\d{4}-\d{2}-\d{2}|\d{2}/\d{2}/\d{4})(?![\w/-])", date),
+    ("date", r"(?<![\w/-])(?:\d{4}-\d{2}-\d{2}(?:(?=[Tt]\d{2})|(?![\w/-]))|\d{2}/\d{2}/\d{4}(?![\w/-])"
+             r"|\d{1,2}/\d{1,2}/(?:19|20)\d{2}(?![\w/-])|(?<!\d\.)\d{1,2}\.\d{1,2}\.(?:19|20)\d{2}(?![\w/-]|\.\d))", date),
     ("ssn", r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])", social_security_number),
     ("card", r"(?<!\w)\d(?:[ -]?\d){12,18}(?!\w)", card),
     ("phone", r"(?<!\w)(?:\+\d{1,3} )?\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4}(?!\w)", phone),
+    ("international", r"(?<![\w+])\+\d(?:[ ./-]?\(?\d\)?){7,14}(?!\w|[.:/-]\d)", phone),
+    ("dashed_date", r"(?<![\w/-])\d{1,2}-\d{1,2}-(?:19|20)\d{2}(?![\w/-])", date),
 )
 
 _NUMBERS = re.compile("|".join(f"(?P<{name}>{pattern})" for name, pattern, _ in KINDS[1:]))

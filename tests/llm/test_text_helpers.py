@@ -1,5 +1,6 @@
 """Single-text helpers against plain or brute-force versions."""
 
+import datetime
 import os
 import random
 
@@ -96,7 +97,10 @@ def test_texts_shorter_than_the_window_are_found_whatever_follows():
 
 # Personal values made up for the test.
 @pytest.mark.parametrize("value", ["+1 (017) 555-7713", "4111 1111 1111 1111", "9807915762804490", "227.5.221.1",
-                                   "2024-02-29", "02/28/2023", "123-45-6789", "a.b9@mail7.example.com"])
+                                   "2024-02-29", "02/28/2023", "123-45-6789", "a.b9@mail7.example.com",
+                                   "31/12/1980", "31.12.1980", "1.2.1980", "7/4/1980", "31-12-1980",
+                                   "+49 30 12345678", "+33 6 12 34 56 78", "+34 912 345 678", "+49 (0)30 1234-5678",
+                                   "+4915112345678"])
 def test_pseudonyms_keep_format_and_can_be_reversed(value):
     new, replaced = pseudonyms.pseudonymize(f"see {value}, ok", b"key")
     assert replaced == 1 and value not in new
@@ -104,6 +108,27 @@ def test_pseudonyms_keep_format_and_can_be_reversed(value):
     assert pseudonyms.pseudonymize(new, b"key", reverse=True)[0] == f"see {value}, ok"
 
 
+def test_what_follows_a_date_or_phone_number_stays():
+    # Personal values made up for the test.
+    for text, kept in (("1980-12-31T10:00", "T10:00"), ("1980-12-31T10:00:00Z", "T10:00:00Z"),
+                       ("+49 30 12345678, 10:30", ", 10:30"), ("+49 30 12345678 10:30", " 10:30")):
+        new, replaced = pseudonyms.pseudonymize(text, b"key")
+        assert replaced == 1 and new.endswith(kept) and new[:-len(kept)] != text[:-len(kept)]
+        assert pseudonyms.pseudonymize(new, b"key", reverse=True)[0] == text
+    new, replaced = pseudonyms.pseudonymize("+49 30 12345678 31.12.1980", b"key")
+    assert replaced == 2 and "1980" not in new
+
+
+def test_every_date_can_be_reversed():
+    start = datetime.date(1979, 1, 1)
+    for form in ("{0.day:02}/{0.month:02}/{0.year}", "{0.month}/{0.day}/{0.year}", "{0.day}.{0.month}.{0.year}",
+                 "{0.day:02}.{0.month:02}.{0.year}", "{0.day}-{0.month}-{0.year}"):
+        for i in range(731):
+            text = form.format(start + datetime.timedelta(i))
+            new, replaced = pseudonyms.pseudonymize(text, b"key")
+            assert replaced == 1 and pseudonyms.pseudonymize(new, b"key", reverse=True) == (text, 1)
+
+
 def test_permutation_covers_its_range():
     for size in (1, 2, 37, 1000):
         assert sorted(pseudonyms.permute(i, size, b"key", "test") for i in range(size)) == list(range(size))
