@@ -34,10 +34,15 @@ def permute(value: int, size: int, key: bytes, kind: str, reverse: bool = False)
     the range is permuted again until it falls inside.
     """
     side = math.isqrt(size - 1) + 1 if size > 1 else 1
+    # Eight bytes more than a half holds, so that all its values are about equally likely.
+    width = max(16, (side.bit_length() + 7) // 8 + 8)
 
     def mixed(step: int, half: int) -> int:
         message = f"{kind}:{size}:{step}:{half}".encode()
-        return int.from_bytes(hmac.digest(key, message, hashlib.sha256)[:16], "big")
+        drawn = hmac.digest(key, message, hashlib.sha256)
+        while len(drawn) < width:
+            drawn += hmac.digest(key, message + f":{len(drawn)}".encode(), hashlib.sha256)
+        return int.from_bytes(drawn[:width], "big")
 
     while True:
         left, right = divmod(value, side)

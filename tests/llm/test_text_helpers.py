@@ -134,6 +134,15 @@ def test_permutation_covers_its_range():
         assert sorted(pseudonyms.permute(i, size, b"key", "test") for i in range(size)) == list(range(size))
 
 
+def test_no_letter_of_a_long_address_stays_under_every_key():
+    # Mail addresses made up for the test.
+    for length in (20, 64, 72, 200, 700):
+        text = "abcdefghij" * (length // 10) + "k" * (length % 10) + "@mail.example.com"
+        new = [pseudonyms.pseudonymize(text, b"key %d" % i)[0] for i in range(20)]
+        assert all(len(set(letters)) > 3 for letters in zip(*(n[:length] for n in new), strict=True))
+        assert pseudonyms.pseudonymize(new[3], b"key 3", reverse=True)[0] == text
+
+
 def test_values_that_fail_validation_stay():
     for text in ("999.1.1.1", "2023-02-30", "000-12-3456", "version 4.0", ""):
         assert pseudonyms.pseudonymize(text, b"key") == (text, 0)
