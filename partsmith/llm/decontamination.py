@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from partsmith.llm.tables import drop_documents, whole_text
+from partsmith.llm.tables import drop_rows, row_place, whole_text
 from partsmith.llm.word_hashes import run_hashes
 from partsmith.session import read_table
 
@@ -186,10 +186,16 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, similarity: float
     Repeated items are each reported.  A large benchmark is searched for in
     several passes, so that a pass never holds more than a bounded part of it.
     """
+    return _find(docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), whole_text().alias("text")), benchmark,
+                 similarity, radius)
+
+
+def _find(texts: DataFrame, benchmark: DataFrame, similarity: float, radius: int) -> DataFrame:
+    """Items that occur in ``texts``, whose last column is the text and whose others name the row."""
     items = benchmark.select(F.col("item_id").cast("bigint").alias("item_id"), whole_text().alias("text"))
     chars = items.agg(F.sum(F.length("text"))).first()[0] or 0
     passes = 1 + chars // PASS_CHARS
-    found = [_search(docs, items.where(F.pmod(F.xxhash64("text"), F.lit(passes)) == part).collect(), similarity, radius)
+    found = [_search(texts, items.where(F.pmod(F.xxhash64("text"), F.lit(passes)) == part).collect(), similarity, radius)
              for part in range(passes)]
     result = found[0]
     for more in found[1:]:
@@ -197,32 +203,35 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, similarity: float
     return result
 
 
-def _search(docs: DataFrame, items: list, similarity: float, radius: int) -> DataFrame:
+def _search(rows: DataFrame, items: list, similarity: float, radius: int) -> DataFrame:
+    names = rows.columns[:-1]
     ids, hashes = [r["item_id"] for r in items], [shingles(r["text"]) for r in items]
-    known = docs.sparkSession.sparkContext.broadcast((hashes, build_index(hashes, radius)))  # bounded by PASS_CHARS
+    known = rows.sparkSession.sparkContext.broadcast((hashes, build_index(hashes, radius)))  # bounded by PASS_CHARS
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         item_hashes, index = known.value
         for batch in batches:
             for low in range(0, len(batch), 1000):
                 part = batch.slice(low, 1000)
-                doc_ids = part.column(0)
-                texts = [shingles(t) for t in part.column(1).to_pylist()]
+                texts = [shingles(t) for t in part.column(len(names)).to_pylist()]
                 found = list(find_items(texts, item_hashes, index, similarity, radius))
                 if found:
                     text, item, score, word = zip(*found, strict=True)
-                    yield pa.record_batch([doc_ids.take(pa.array(text)), pa.array([ids[i] for i in item], pa.int64()),
+                    yield pa.record_batch([*(part.column(n).take(pa.array(text)) for n in range(len(names))),
+                                           pa.array([ids[i] for i in item], pa.int64()),
                                            pa.array(score), pa.array(word, pa.int64()),
                                            pa.array([len(item_hashes[i]) + SHINGLE_WORDS - 1 for i in item], pa.int64())],
-                                          ["doc_id", "item_id", "similarity", "first_word", "n_words"])
+                                          [*names, "item_id", "similarity", "first_word", "n_words"])
 
-    return docs.select(F.col("doc_id").cast("bigint"), whole_text()).mapInArrow(
-        search, "doc_id bigint, item_id bigint, similarity double, first_word bigint, n_words bigint")
+    kept = "".join(f"{name} {rows.schema[name].dataType.simpleString()}, " for name in names)
+    return rows.mapInArrow(
+        search, f"{kept}item_id bigint, similarity double, first_word bigint, n_words bigint")
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without the documents that hold a benchmark item; all columns stay."""
-    return drop_documents(docs, find_contamination(docs, benchmark), "contaminated")
+    texts = docs.select(*row_place(docs), whole_text().alias("text"))
+    return drop_rows(docs, _find(texts, benchmark, SIMILARITY, RADIUS), "contaminated")
 
 
 def decontamination(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -15,16 +15,16 @@ bucket yields the links of a spanning forest, never all of its pairs.
 from __future__ import annotations
 
 import itertools
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_digest
 
-from partsmith.llm.tables import drop_documents, materialize, whole_text
+from partsmith.llm.tables import drop_rows, materialize, row_place, whole_text
 from partsmith.operators.components import connected_components
 from partsmith.session import read_table
 
@@ -53,13 +53,14 @@ def simhash(text: str, shingle_words: int) -> int:
     return int.from_bytes(np.packbits(2 * ones > len(bits)).tobytes(), "big", signed=True)
 
 
-def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
-    """``doc_id, fingerprint`` (bigint) of every whole text; null text counts as empty."""
+def fingerprints(docs: DataFrame, shingle_words: int = 3, more: Sequence[Column] = ()) -> DataFrame:
+    """``doc_id, fingerprint`` (bigint) and ``more`` columns of every whole text; null text counts as empty."""
     @F.pandas_udf("bigint")
     def fingerprint(texts: pd.Series) -> pd.Series:
         return pd.Series([simhash(t, shingle_words) for t in texts], dtype="int64")
 
-    return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), fingerprint(whole_text()).alias("fingerprint"))
+    return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), fingerprint(whole_text()).alias("fingerprint"),
+                       *more)
 
 
 def _segment_mask(segments: range) -> int:
@@ -192,26 +193,41 @@ def _masked_links(crowded: DataFrame, max_bits: int) -> DataFrame:
     return cleared.select(F.col("id").alias("a"), lowest.alias("b")).where("a <> b").distinct()
 
 
+def _groups(prints: DataFrame, max_bits: int) -> DataFrame:
+    """``fingerprint, group``: the smallest fingerprint that each one is linked to, directly or through others."""
+    distinct = prints.select("fingerprint").distinct()
+    linked = connected_components(link_fingerprints(distinct.withColumn("id", F.col("fingerprint")), max_bits))
+    return distinct.join(linked, distinct["fingerprint"] == linked["node"], "left").select(
+        "fingerprint", F.coalesce("component", "fingerprint").alias("group"))
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
     """Group documents whose SimHash fingerprints differ in few bits, directly or through other documents.
 
     Returns one row per input row: ``doc_id, fingerprint`` (bigint) and
     ``component_id``, the smallest id of the group.  Null and empty texts have
-    fingerprint zero and are grouped like any other.  Rows with a null id get
-    the component of their fingerprint, which is null if no other id has it.
+    fingerprint zero and are grouped like any other.  ``component_id`` is null
+    if all ids of the group are.
     """
     prints = materialize(fingerprints(docs, shingle_words), "simhash_fingerprints")
-    distinct = prints.where("doc_id is not null").groupBy("fingerprint").agg(F.min("doc_id").alias("id"))
-    linked = connected_components(link_fingerprints(distinct, max_bits))
-    groups = distinct.join(linked, distinct["id"] == linked["node"], "left").select(
-        "fingerprint", F.coalesce("component", "id").alias("component_id"))
-    return prints.join(groups, "fingerprint", "left").select("doc_id", "fingerprint", "component_id")
+    lowest = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("id"))
+    groups = materialize(_groups(prints, max_bits).join(lowest, "fingerprint"), "simhash_groups")
+    # Only groups of several fingerprints need to look up their smallest id.
+    shared = materialize(groups.groupBy("group").agg(F.min("id").alias("least"), F.count(F.lit(1)).alias("prints"))
+                         .where("prints > 1").select("group", "least"), "simhash_group_ids")
+    named = groups.join(shared, "group", "left").select(
+        "fingerprint", F.when(shared["group"].isNull(), F.col("id")).otherwise(F.col("least")).alias("component_id"))
+    return prints.join(named, "fingerprint", "left").select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
-    """``docs`` with the smallest id of every near-duplicate group; all columns stay."""
-    groups = near_duplicates(docs, shingle_words, max_bits)
-    return drop_documents(docs, groups.where("doc_id <> component_id"), "near_duplicates")
+    """``docs`` with one row left of every near-duplicate group, that of the smallest id; all columns stay."""
+    prints = materialize(fingerprints(docs, shingle_words, row_place(docs)), "simhash_fingerprints")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_file", "_row"))
+    kept = (prints.join(_groups(prints, max_bits), "fingerprint").groupBy("group").agg(first.alias("first"))
+            .select("first._file", "first._row"))
+    # Almost all rows are kept, too many to send to every task.
+    return drop_rows(docs, prints.join(kept.hint("merge"), ["_file", "_row"], "left_anti"), "near_duplicates")
 
 
 def simhash_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:

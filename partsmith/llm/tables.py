@@ -24,7 +24,14 @@ def whole_text(column: str = "text") -> Column:
     return F.coalesce(F.col(column), F.lit(""))
 
 
-def drop_documents(docs: DataFrame, dropped: DataFrame, name: str) -> DataFrame:
-    """``docs`` without the rows whose ``doc_id`` is in ``dropped``; null ids stay."""
-    ids = materialize(dropped.select(F.col("doc_id").alias("_dropped_id")).distinct(), name)
-    return docs.join(ids, docs["doc_id"] == ids["_dropped_id"], "left_anti")
+def row_place(docs: DataFrame) -> list[Column]:
+    """``_file, _row``: where each row of a table read from Parquet files is stored."""
+    place = docs.metadataColumn("_metadata")
+    return [place["file_path"].alias("_file"), place["row_index"].alias("_row")]
+
+
+def drop_rows(docs: DataFrame, dropped: DataFrame, name: str) -> DataFrame:
+    """``docs`` without the rows stored at a ``_file, _row`` of ``dropped``; ids may be null or repeated."""
+    rows = materialize(dropped.select("_file", "_row").distinct(), name)
+    place = docs.metadataColumn("_metadata")
+    return docs.join(rows, (place["file_path"] == rows["_file"]) & (place["row_index"] == rows["_row"]), "left_anti")

@@ -96,6 +96,17 @@ def test_contaminated_documents(spark, docs):
     assert decontamination.drop_contaminated(docs, items).count() == 11
 
 
+def test_rows_are_dropped_whatever_their_ids(spark, tmp_path):
+    other, third = (" ".join(f"{c}{i}" for i in range(40)) for c in "qr")
+    rows = [(None, PASSAGE), (5, PASSAGE), (5, other), (None, third), (None, third), (3, PASSAGE)]
+    spark.createDataFrame(rows, "doc_id bigint, text string").write.parquet(str(tmp_path / "docs"))
+    docs = spark.read.parquet(str(tmp_path / "docs"))
+    order = lambda found: sorted(map(tuple, found.collect()), key=str)
+    assert order(simhash_dedup.drop_near_duplicates(docs)) == sorted([(3, PASSAGE), (5, other), (None, third)], key=str)
+    items = spark.createDataFrame([(1, PASSAGE)], "item_id bigint, text string")
+    assert order(decontamination.drop_contaminated(docs, items)) == sorted([(5, other), (None, third), (None, third)], key=str)
+
+
 def test_packed_pieces_give_back_the_texts(docs, rows):
     from tokenizers import Tokenizer
     packed = packing.pack_documents(docs, capacity=512)
