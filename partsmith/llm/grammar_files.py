@@ -31,8 +31,8 @@ from partsmith.session import read_table
 #: Token that ends every document.
 END_TOKEN = 0
 
-#: A shard is closed once it holds this many ids; a document is never split.
-SHARD_TOKENS = 1 << 20
+#: A shard is closed once it holds this many ids, few enough to stay in a processor's cache; a document is never split.
+SHARD_TOKENS = 1 << 18
 
 #: A pair gets a rule if that replaces it so often.
 LEAST_USES = 8
@@ -168,13 +168,20 @@ class Decoder:
         return self.expand(symbols[low:high + 1])[start - begin:start - begin + length]
 
 
-def _encoded_blocks(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[tuple[list, np.ndarray, np.ndarray]]:
-    """Document ids, token ids and tokens per document of a few texts at a time, end tokens included."""
+def _encoded_parts(batches: Iterator[pa.RecordBatch], path: str,
+                   tokens: int) -> Iterator[tuple[list, np.ndarray, np.ndarray]]:
+    """Document ids, token ids and tokens per document, end tokens included, for about so many tokens at a time."""
     for batch in batches:
         doc_ids, texts = batch.columns
         for first, end in text_blocks(texts):
             ids, counts = encode_texts(texts[first:end], chunk_ids(path))
-            yield doc_ids[first:end].to_pylist(), np.insert(ids, np.cumsum(counts), END_TOKEN), counts + 1
+            ids, counts = np.insert(ids, np.cumsum(counts), END_TOKEN), counts + 1
+            ends = np.cumsum(counts)
+            low = begin = 0
+            while low < len(ends):
+                high = max(low + 1, int(np.searchsorted(ends, begin + tokens, "right")))
+                yield doc_ids[first + low:first + high].to_pylist(), ids[begin:ends[high - 1]], counts[low:high]
+                low, begin = high, int(ends[high - 1])
 
 
 def write_token_files(docs: DataFrame, tokenizer: str | None = None, shard_tokens: int = SHARD_TOKENS) -> DataFrame:
@@ -196,7 +203,7 @@ def write_token_files(docs: DataFrame, tokenizer: str | None = None, shard_token
                    grammar.first_rule, grammar.rules.tobytes(), lengths.tobytes(), grammar.symbols.tobytes()]
             return pa.record_batch([pa.array([v], f.type) for v, f in zip(row, _SHARD_ARROW, strict=True)], schema=_SHARD_ARROW)
 
-        for part in _encoded_blocks(batches, path):
+        for part in _encoded_parts(batches, path, shard_tokens):
             for kept, new in zip((doc_ids, ids, counts), part, strict=True):
                 kept.append(new)
             if sum(map(len, ids)) >= shard_tokens:
@@ -205,7 +212,6 @@ def write_token_files(docs: DataFrame, tokenizer: str | None = None, shard_token
                 doc_ids, ids, counts = [], [], []
         if ids:
             yield closed()
-        chunk_ids.cache_clear()  # an idle worker must not hold on to it
 
     # Equal ids are spread by their texts, so that no id can fill one task.
     order = ["doc_id", F.xxhash64("text")]

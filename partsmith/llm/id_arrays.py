@@ -21,7 +21,7 @@ from partsmith.llm.bpe import load_encoding
 REMEMBERED_CHUNKS = 500_000
 
 #: Bytes of text encoded at a time; a longer text is taken whole.
-BLOCK_BYTES = 2_000_000
+BLOCK_BYTES = 8_000_000
 
 
 class ChunkIds:
@@ -38,7 +38,10 @@ class ChunkIds:
         """The ids of every chunk; new ones are encoded and remembered."""
         if len(self.known) > REMEMBERED_CHUNKS:
             self.known.clear()
-        new = [c for c in chunks if c not in self.known]
+        found = list(map(self.known.get, chunks))
+        if None not in found:
+            return found
+        new = [c for c, ids in zip(chunks, found, strict=True) if ids is None]
         words = [c for c in new if c[:1] == b" " and c.count(b" ") == 1]
         text = b"".join(words)
         if not any(s in text for s in self.special):
@@ -90,7 +93,7 @@ def encode_texts(texts: pa.StringArray, known: ChunkIds) -> tuple[np.ndarray, np
         None, pa.py_buffer(np.append(cuts, np.int32(high - low))), pa.py_buffer(data)]).dictionary_encode()
     ids = known.look_up(chunks.dictionary.to_pylist())
     which = chunks.indices.to_numpy()
-    sizes = np.fromiter((len(i) // 4 for i in ids), np.int64, len(ids))
+    sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
     counts, firsts = sizes[which], (np.cumsum(sizes) - sizes)[which]
     ends = np.cumsum(counts)
     shifts = np.repeat((firsts - (ends - counts)).astype(np.int32), counts)
