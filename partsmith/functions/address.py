@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from .text import _col
+from .text import _col, strip
 
 # The 50 US state codes and DC.
 STATE_CODES = (
@@ -50,3 +50,22 @@ def zip_code(c: Column | str) -> Column:
 def address_parts(c: Column | str) -> dict[str, Column]:
     """All four parts, keyed by output column name."""
     return {"street": street(c), "city": city(c), "state": state(c), "zip_code": zip_code(c)}
+
+
+# The end of an address: a state code, white space and a ZIP code.
+ENDING_PATTERN = r"(?U)\b(" + "|".join(STATE_CODES) + r")\s+[0-9]{5}(?:-[0-9]{4})?$"
+
+
+def delivery_state(c: Column | str) -> Column:
+    """The state code before the ZIP code that ends the address, or null."""
+    return F.nullif(F.regexp_extract(strip(_col(c)), ENDING_PATTERN, 1), F.lit(""))
+
+
+def delivery_city(c: Column | str) -> Column:
+    """The upper-cased name between the street's last comma or line break and the state, or null.
+
+    A part that holds a digit is no city.
+    """
+    rest = F.regexp_replace(F.regexp_replace(strip(_col(c)), ENDING_PATTERN, ""), r"(?U)[,\s]+$", "")
+    name = F.upper(F.regexp_replace(strip(F.regexp_substr(rest, F.lit(r"[,\n\r][^,\n\r]*$"))), r"(?U)^,\s*|\s+", " "))
+    return F.when(~name.rlike("[0-9]"), F.nullif(F.ltrim(name), F.lit("")))

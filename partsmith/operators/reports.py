@@ -17,6 +17,7 @@ from pyspark.sql.types import StringType
 
 from ..functions import dates, numbers, text
 from ..session import broadcast_if_small
+from ..sources.decode import unique_names
 
 # Null tokens of the common spreadsheet readers: a cell equal to one of these
 # (or empty) reads as missing.
@@ -66,6 +67,12 @@ def snake_text(name: str) -> str:
     return name.strip().lower().replace(" ", "_").replace("(", "").replace(")", "")
 
 
+@F.pandas_udf("array<string>")
+def distinct_names(headers: pd.Series) -> pd.Series:
+    """Each header with '.1', '.2' added to names that equal an earlier one of theirs."""
+    return headers.map(lambda names: unique_names(list(names)))
+
+
 def null_tokens_to_null(c: Column) -> Column:
     """The value, or null when it is one of the spreadsheet null tokens."""
     return F.when(~c.isin(*NULL_TOKENS), c)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from ..functions import dates, numbers, text
 from ..operators import reports as rep
 from ..operators.catalog import drop_inactive
+from ..operators.value_types import with_types
 from ..session import broadcast_if_small, cut_lineage, new_output_path, read_table
 from ..sinks.tables import write_findings, write_table
 from ..sources.decode import LOADED, SKIPPED, decode_records
@@ -149,21 +150,28 @@ def report_column_roles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- consolidating workbooks -------------------------------------------------
 
-def workbook_cells(files: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Long cells of every valid one-sheet workbook, and the status of all workbooks.
+def one_sheet_records(files: DataFrame, name_form: Callable[[str], str] | None = None) -> tuple[DataFrame, DataFrame]:
+    """Records of every valid one-sheet workbook, and the status of all workbooks.
 
     A workbook qualifies when its name ends in .xlsx (any case), is not an
-    Office lock file, opens, and has exactly one sheet.  The first row is the
-    header.  Returns ``(cells, status)``; cells are
-    ``(source_file, row_number, column_name, value)``, one per non-empty cell
-    below the header.
+    Office lock file, opens, and has exactly one sheet.
     """
-    records, status = load_records(_reports(_of_reader(files, "xlsx")))
+    records, status = load_records(_reports(_of_reader(files, "xlsx")), name_form)
     several = (F.col("status") == LOADED) & (F.col("sheet_count") != 1)
     status = status.withColumns({
         "status": F.when(several, F.lit(SKIPPED)).otherwise(F.col("status")),
         "reason": F.when(several, F.format_string("workbook has %d sheets", "sheet_count")).otherwise(F.col("reason"))})
-    cells = (records.where("sheet_count = 1 AND row_number > 1")
+    return records.where("sheet_count = 1"), status
+
+
+def workbook_cells(files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Long cells of every valid one-sheet workbook, and the status of all workbooks.
+
+    The first row is the header.  Cells are ``(source_file, row_number,
+    column_name, value)``, one per non-empty cell below the header.
+    """
+    records, status = one_sheet_records(files)
+    cells = (records.where("row_number > 1")
              .select(F.col("path").alias("source_file"), "row_number",
                      F.explode(F.arrays_zip("names", "cells")).alias("cell"))
              .select("source_file", "row_number", F.col("cell.names").alias("column_name"),
@@ -194,6 +202,73 @@ def consolidate_workbooks(spark: SparkSession, tables_dir: str, out_path: str |
     return written
 
 
+# Columns that a combined report is read back with; the written table has all.
+REPORT_COLUMNS = ("mfg_model", "item_description", "qty", "unit_cost_usd", "need_by", "market", "cifa_id", "mfg_part_number",
+                  "manufacturer_name", "inventory_item_status_code", "item_last_update", "itemid", "price", "effective",
+                  "notes", "model", "item")
+# Columns of a combined table; the cells of further ones, found in the fewest files, share a map.
+MOST_COLUMNS = 2_000
+
+
+def wide_records(records: DataFrame, most_columns: int = MOST_COLUMNS) -> DataFrame:
+    """Records of files with different headers as one table with a column per name.
+
+    Columns stand in the order first seen, by path and position; a record has
+    nulls where its file lacks a column or the cell is empty.  Names that
+    differ only in case, or equal ``source_file`` or ``row_number``, get '.1',
+    '.2'.  If there are more than ``most_columns`` names, the cells of those in
+    the fewest files are in the map ``other_columns``.
+    """
+    headers = records.groupBy("path").agg(F.any_value("names").alias("names"))
+    seen = (headers.select("path", F.posexplode("names").alias("position", "name")).groupBy("name")
+            .agg(F.min(F.struct("path", "position")).alias("first"), F.count(F.lit(1)).alias("files")))
+    frequent = seen.orderBy(F.desc("files"), "first").limit(most_columns + 1).collect()
+    others, frequent = len(frequent) > most_columns, frequent[:most_columns]
+    taken, columns = {"source_file", "row_number", "other_columns"}, []
+    for row in sorted(frequent, key=lambda row: row["first"]):
+        name, repeat = row["name"], 0
+        while name.lower() in taken:
+            repeat += 1
+            name = f"{row['name']}.{repeat}"
+        taken.add(name.lower())
+        value = F.get("cells", F.array_position("names", F.lit(row["name"])).cast("int") - 1)
+        columns.append(F.nullif(value, F.lit("")).alias(name))
+    if others:
+        known = F.array(*[F.lit(row["name"]) for row in frequent])
+        rare = F.filter(F.arrays_zip("names", "cells"), lambda cell: (cell["cells"] != "") & ~F.array_contains(known, cell["names"]))
+        columns.append(F.map_from_entries(rare).alias("other_columns"))
+    filled = F.exists("cells", lambda cell: F.coalesce(cell, F.lit("")) != "")
+    return records.where((F.col("row_number") > 1) & filled).select(F.col("path").alias("source_file"), "row_number", *columns)
+
+
+def combine_workbook_files(files: DataFrame, out_path: str, typed: bool = False) -> tuple[DataFrame | None, DataFrame]:
+    """Write all valid workbooks as one wide table with snake-cased column names; see :func:`wide_records`.
+
+    With ``typed`` every column gets the type that its values in all files
+    fit; ids with leading zeros stay text.  Nothing is written when no
+    workbook qualifies.  Returns the table read back (or None) and the status
+    of all workbooks.
+    """
+    records, status = one_sheet_records(files, rep.snake_text)
+    _report_problems(status, "combine_reports_by_name")
+    if records.isEmpty():
+        return None, status
+    wide = wide_records(records.withColumn("names", rep.distinct_names("names")))
+    if typed:
+        wide = with_types(wide, [c for c in wide.columns if c not in ("source_file", "row_number", "other_columns")])
+    return write_table(wide, out_path), status
+
+
+def combine_reports_by_name(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
+    """All valid one-sheet report workbooks as one wide table; returned with ``REPORT_COLUMNS``."""
+    path = out_path or new_output_path(spark, "combine_reports_by_name")
+    written, _ = combine_workbook_files(stored_files(spark, tables_dir), path)
+    if written is None:
+        return spark.createDataFrame([], "source_file string, row_number bigint, " + ", ".join(f"{c} string" for c in REPORT_COLUMNS))
+    return written.select("source_file", "row_number", *[
+        F.col(c) if c in written.columns else F.lit(None).cast("string").alias(c) for c in REPORT_COLUMNS])
+
+
 # --- other file tables ---------------------------------------------------------
 
 EXPORT_COLUMNS = ("cifa_number", "mfg_part_number", "item_description", "manufacturer_name",
