@@ -4,7 +4,7 @@ Numbers are read from text by one strict pattern: optional sign, digits with
 an optional point and fraction (or a point and digits), and an optional
 exponent.  Text outside it (currency signs, ``12f``, ``inf``, ``nan``) does not
 parse.  Whole parts are taken from the text itself, so they may have any
-number of digits; only numbers with an exponent go through ``decimal(38,18)``.
+number of digits.
 """
 
 from __future__ import annotations
@@ -18,6 +18,8 @@ from .text import _col, strip
 NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 # Accounting negative: '(' optional '$', digits and commas, '.', two digits, ')'.
 ACCOUNTING_NEGATIVE = r"(?U)^\(\$?[\d,]+\.\d{2}\)$"
+# Larger exponents don't count as numbers: a few characters must not become a huge text.
+MOST_ZEROS = 1_000
 # Width of padded item ids.
 ID_WIDTH = 9
 
@@ -26,18 +28,23 @@ def _to_decimal(s: Column) -> Column:
     return F.when(s.rlike(NUMBER_PATTERN), s.try_cast("decimal(38,18)"))
 
 
+def _without_exponent(s: Column) -> Column:
+    """The number's sign and whole digits, its decimal point moved by the exponent."""
+    whole, fraction = F.regexp_extract(s, "^[+-]?([0-9]*)", 1), F.regexp_extract(s, r"\.([0-9]*)", 1)
+    exponent = F.regexp_extract(s, "[eE](.*)", 1).try_cast("int")
+    moved = F.concat(whole, fraction, F.repeat(F.lit("0"), F.when(exponent <= MOST_ZEROS, exponent)))
+    return F.concat(F.regexp_extract(s, "^-?", 0), F.substring(moved, F.lit(1), F.length(whole) + exponent))
+
+
 def whole_part(c: Column | str) -> Column:
     """Text of the trimmed number truncated toward zero, without leading zeros.
 
-    Null if the text is no number, or if an exponent takes it out of the
-    range of ``decimal(38,18)``.
+    Null if the text is no number, or if its exponent is above ``MOST_ZEROS``.
     """
     s = strip(_col(c))
+    s = F.when(s.rlike(NUMBER_PATTERN), F.when(s.rlike("[eE]"), _without_exponent(s)).otherwise(s))
     digits = F.regexp_extract(s, r"^[+-]?0*([0-9]*)", 1)
-    plain = F.when(digits == "", "0").when(s.startswith("-"), F.concat(F.lit("-"), digits)).otherwise(digits)
-    value = _to_decimal(s)
-    scaled = F.when(value >= 0, F.floor(value)).otherwise(F.ceil(value)).cast("string")
-    return F.when(s.rlike(NUMBER_PATTERN), F.when(s.rlike("[eE]"), scaled).otherwise(plain))
+    return F.when(digits == "", "0").when(s.startswith("-"), F.concat(F.lit("-"), digits)).otherwise(digits)
 
 
 def parse_decimal(c: Column | str) -> Column:

@@ -91,6 +91,29 @@ def resolve_roots(h: DataFrame, id_col: str = "cifa", parent_col: str = "parent_
     return resolved.unionByName(cycles)
 
 
+def cycle_roots(unresolved: DataFrame) -> DataFrame:
+    """``(cifa, last)``: the last new id on the walk of each id that only leads into a cycle.
+
+    ``unresolved`` has ``cifa, link`` of all ids whose walks don't end.  Ids on
+    a cycle give no row.
+    """
+    links_left = cut_lineage(unresolved)
+    hop = links_left.select("cifa", F.col("link").alias("target"))
+    count = hop.select("target").distinct().count()
+    while True:  # after enough steps every walk is on its cycle, and each id there is reached
+        hop = cut_lineage(hop.join(hop.select(F.col("cifa").alias("target"), F.col("target").alias("next")), "target")
+                          .select("cifa", F.col("next").alias("target")))
+        reached = hop.select("target").distinct().count()
+        if reached == count:
+            break
+        count = reached
+    cycle = cut_lineage(hop.select(F.col("target").alias("cifa")).distinct())
+    tails = links_left.join(cycle, "cifa", "left_anti").withColumn("nth", F.lit(1))
+    entries = resolve_roots(tails, "cifa", "link", "nth").select("cifa", F.col("root_cifa").alias("link"))
+    before = links_left.join(cycle, "cifa", "left_semi").select("link", F.col("cifa").alias("last"))
+    return entries.join(before, "link").select("cifa", "last")
+
+
 def _union_all(parts: list[DataFrame]) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:
@@ -163,10 +186,13 @@ def family_index_deep(h: DataFrame, *, id_col: str = "cifa", parent_col: str = "
                       order_col: str = "row_id") -> DataFrame:
     """Add ``root_cifa`` (any depth) and ``Generated_Index``; no conflict check.
 
-    Ids on or leading into a cycle have a null root and an empty index.
+    Ids on a cycle have a null root and an empty index.  An id that leads into
+    a cycle has the last new id on its walk as root.
     """
-    roots = (resolve_roots(h, id_col, parent_col, order_col)
-             .select(F.col("cifa").alias("__id"), F.col("root_cifa")))
+    resolved = resolve_roots(h, id_col, parent_col, order_col)
+    unresolved = links(h, id_col, parent_col, order_col).join(resolved.where("on_cycle"), "cifa", "left_semi")
+    roots = (resolved.join(cycle_roots(unresolved), "cifa", "left")
+             .select(F.col("cifa").alias("__id"), F.coalesce("root_cifa", "last").alias("root_cifa")))
     models = family_models(h).withColumnRenamed("root_cifa", "__root")
     out = (h.join(roots, h[id_col] == roots["__id"], "left")
            .join(models, F.col("root_cifa") == models["__root"], "left"))

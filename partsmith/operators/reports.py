@@ -13,7 +13,7 @@ from collections.abc import Callable, Iterable
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import ArrayType, StringType
 
 from ..functions import dates, numbers, text
 from ..session import broadcast_if_small
@@ -67,7 +67,7 @@ def snake_text(name: str) -> str:
     return name.strip().lower().replace(" ", "_").replace("(", "").replace(")", "")
 
 
-@F.pandas_udf("array<string>")
+@F.pandas_udf(ArrayType(StringType()))
 def distinct_names(headers: pd.Series) -> pd.Series:
     """Each header with '.1', '.2' added to names that equal an earlier one of theirs."""
     return headers.map(lambda names: unique_names(list(names)))

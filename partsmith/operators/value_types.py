@@ -34,7 +34,7 @@ def fits(value: Column, data_type: str) -> Column:
 
 def merged_type(value: Column) -> Column:
     """Aggregate: the first type that all non-null values fit; ``STRING`` without values."""
-    all_fit = [F.when(F.bool_and(fits(value, data_type)), F.lit(data_type)) for data_type in TYPES]
+    all_fit = [F.when(F.bool_and(F.when(value.isNotNull(), fits(value, data_type))), F.lit(data_type)) for data_type in TYPES]
     return F.coalesce(*all_fit, F.lit(STRING))
 
 

@@ -94,7 +94,9 @@ def csv_records(text: str, separator: str = ",") -> Iterator[Record]:
 
 
 def _text_of(elem) -> str:
-    return "".join(t.text or "" for t in elem.iter(f"{_NS}t"))
+    """The text of a string and its formatted runs; phonetic hints beside them don't count."""
+    parts = [part for child in elem for part in (child if child.tag == f"{_NS}r" else [child])]
+    return "".join(part.text or "" for part in parts if part.tag == f"{_NS}t")
 
 
 class Workbook:
@@ -188,7 +190,7 @@ def _opened(content: bytes, reader: str, encoding: str | None,
     if reader == "xlsx":
         book = Workbook(content)
         return book.records, book.sheet_count
-    encoding = encoding or "utf-8"
+    encoding = "utf-8" if encoding is None else encoding
     if encoding not in ENCODINGS:
         raise ValueError(f"unknown encoding {encoding!r}")
     text = content.decode(encoding).removeprefix("\ufeff")

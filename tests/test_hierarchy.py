@@ -58,3 +58,11 @@ def test_family_index_and_models(spark):
     assert got == {1: "P.m1_m2_m3_m9_pm", 2: "P.m1_m2_m3_m9_pm", 3: "c.m1", 4: "", 5: "P.m1_m2_m3_m9_pm"}
     models = {r.root_cifa: r.models for r in hier.family_models_of_parents(h).collect()}
     assert models == {"P": ["m1", "m2", "m3", "m9", "pm"]}
+
+
+def test_ids_that_lead_into_a_cycle_have_the_last_new_id_as_root(spark):
+    rows = [(i, f"t{i}", None, f"t{i + 1}" if i < 9 else "x", None) for i in range(10)]
+    rows += [(20, "x", None, "y", None), (21, "y", None, "z", None), (22, "z", None, "x", None), (23, "v", None, "z", None),
+             (24, "p", None, "q", None), (25, "q", None, "p", None), (26, "end", None, None, None)]
+    got = {r.cifa: r.root_cifa for r in hier.family_index_deep(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert got == {f"t{i}": "z" for i in range(10)} | {"v": "y", "end": "end"} | dict.fromkeys("xyzpq")

@@ -19,6 +19,12 @@ from partsmith.sources.decode import FAILED, LOADED, decode_records
     (numbers.whole_part, "-0.5", "0"),
     (numbers.whole_part, "1.2e3", "1200"),
     (numbers.whole_part, "12a", None),
+    (numbers.whole_part, "-1.25E21", "-1250000000000000000000"),
+    (numbers.whole_part, "123.9e-1", "12"),
+    (numbers.whole_part, "5e-9", "0"),
+    (numbers.whole_part, ".05e2", "5"),
+    (numbers.whole_part, "1e99999999999", None),
+    (numbers.pad_numeric_id, "1e21", "1000000000000000000000"),
     (numbers.parse_whole_number, "12.9999999999999999999", 12),
     (numbers.parse_price, "1e21", 1e21),
     (numbers.pad_numeric_id, "12345678901234567890", "12345678901234567890"),
@@ -63,3 +69,17 @@ def test_demand_totals_count_each_line_once(spark, small_tables):
     lines = read_table(spark, small_tables, "demand_lines").select("line_id").distinct().count()
     assert totals.agg(F.sum("line_count")).first()[0] == lines
     assert totals.count() == totals.select("market", "month").distinct().count()
+
+
+def test_phonetic_hints_are_no_text(spark):
+    ns = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
+    cell = "<c t='inlineStr'><is><r><t>to</t></r><r><t>kyo</t></r><rPh sb='0' eb='1'><t>hint</t></rPh></is></c>"
+    out = io.BytesIO()
+    with zipfile.ZipFile(out, "w") as z:
+        z.writestr("xl/workbook.xml", f"<workbook xmlns='{ns}'><sheets><sheet name='a'/></sheets></workbook>")
+        z.writestr("xl/worksheets/sheet1.xml", f"<worksheet xmlns='{ns}'><sheetData><row>{cell}</row></sheetData></worksheet>")
+    files = spark.createDataFrame([("a.xlsx", bytearray(out.getvalue()), "xlsx", None), ("b.csv", bytearray(b"a\n"), "csv", "")],
+                                  "path string, content binary, reader string, encoding string")
+    rows = decode_records(files).collect()
+    assert [r.cells for r in rows if r.row_number] == [["tokyo"]]
+    assert [r.status for r in rows if r.path == "b.csv"] == [FAILED]
