@@ -1,15 +1,14 @@
 """Phrases whose words stand together more often than apart, found over all texts.
 
-Phrases are counted in three passes, and what each pass sends to the tasks
-has a fixed bound:
+A phrase can only be frequent if all its parts are.  So candidates grow from
+frequent words over pairs of them to longer runs all of whose pairs are
+frequent.  At each step tasks count the runs' hashes, and what they are told of
+the step before is a table of bits of fixed size: a bit set in error lets a run
+through to be counted, and no frequent run is lost.
 
-1. Every run of one to five words adds to a cell of a hashed table.  A phrase
-   in a cell below the least count can't be frequent.
-2. Phrases that may be frequent, and all of whose parts may be too, are the
-   candidates.
-3. The candidates are laid into double-array tries.  All places of a text walk
-   through them together, letter by letter, and the counts of the strings they
-   end on are added up.
+The candidates are laid into double-array tries.  All places of a text walk
+through them together, letter by letter, and the counts of the strings they
+end on are added up.  These counts are exact and decide.
 
 Texts are lower-cased (A to Z) and cut into pieces at punctuation and line
 breaks; words lie between spaces and tabs.
@@ -39,9 +38,11 @@ PHRASES_PER_LANGUAGE = 2000
 #: Language of documents that name none.
 NO_LANGUAGE = "und"
 
-#: Binary digits of a cell's number, and of a cell's place in the slice of the table it is sent in.
-CELL_BITS = 23
-SLICE_BITS = 16
+#: Binary digits of a bit's number in the table of frequent runs.
+TABLE_BITS = 26
+
+#: Runs that a task counts together before it passes the counts on.
+RUNS_AT_ONCE = 1 << 22
 
 #: Candidates in the tries that the tasks hold at once; more are counted in further passes.
 CANDIDATES_AT_ONCE = 2_000_000
@@ -117,68 +118,91 @@ def run_hashes(lang: str, words: Words, most_words: int = MOST_WORDS) -> Iterato
         yield hashes ^ (hashes >> np.uint64(29)), pieces[length - 1:] == pieces[:runs]
 
 
-def _cells(hashes: np.ndarray) -> np.ndarray:
-    return (hashes >> np.uint64(64 - CELL_BITS)).astype(np.int64)
+class FrequentRuns:
+    """A table of bits with one set for the hash of every frequent run of words."""
+
+    def __init__(self, table: np.ndarray | None = None) -> None:
+        self.table = np.zeros(1 << TABLE_BITS - 6, np.uint64) if table is None else table
+
+    def with_runs(self, hashes: DataFrame) -> FrequentRuns:
+        """The table with the ``run`` hashes of a DataFrame added; at most one row per 64 bits reaches the driver."""
+        bit = F.shiftrightunsigned("run", 64 - TABLE_BITS)
+        words = (hashes.groupBy(F.shiftright(bit, 6).alias("word"))
+                 .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), (bit % 64).cast("int"))).alias("bits")).toPandas())
+        table = self.table.copy()
+        table[words["word"].to_numpy(np.int64)] |= words["bits"].to_numpy(np.int64).view(np.uint64)
+        return FrequentRuns(table)
+
+    def may_hold(self, hashes: np.ndarray) -> np.ndarray:
+        """Whether each hash may be that of a frequent run."""
+        bit = hashes >> np.uint64(64 - TABLE_BITS)
+        return (self.table[(bit >> np.uint64(6)).astype(np.int64)] >> (bit & np.uint64(63)) & np.uint64(1)).astype(bool)
 
 
-def full_cells(texts: DataFrame, least: int, most_words: int) -> bytes:
-    """A bit for each cell: whether the runs of words in it may reach ``least``.
+def _safe_runs(lang: str, words: Words, frequent: FrequentRuns, known: int, most_words: int) -> Iterator[np.ndarray]:
+    """For runs of one, two, ... words: their hashes and whether all their parts may be frequent.
 
-    A cell's count need not go beyond 255 to tell.
+    ``frequent`` holds runs of up to ``known`` words; those are tested themselves.
     """
-    enough, per_slice = min(least, 255), 1 << SLICE_BITS
+    safe: np.ndarray | None = None
+    for length, (hashes, whole) in enumerate(run_hashes(lang, words, most_words), 1):
+        now = whole if safe is None else whole & safe[:-1] & safe[1:]  # parts without the last and the first word
+        if length <= known:
+            at = np.flatnonzero(now)
+            now = np.zeros(len(now), bool)
+            now[at] = frequent.may_hold(hashes[at])
+        safe = now
+        yield hashes, safe
+        if not safe.any():
+            return
+
+
+def frequent_runs(texts: DataFrame, least: int, most_words: int) -> FrequentRuns:
+    """All runs of up to ``most_words`` words that stand at least ``least`` times inside a piece."""
+    frequent = FrequentRuns()
+    for known, longest in ((0, 1), (1, 2), (2, most_words)):
+        if longest <= known:
+            break
+        told = texts.sparkSession.sparkContext.broadcast(frequent.table)
+
+        def count(batches: Iterator[pa.RecordBatch], told=told, known=known, longest=longest) -> Iterator[pa.RecordBatch]:
+            waiting, size = [], 0
+
+            def counted() -> pa.RecordBatch:
+                runs, counts = np.unique(np.concatenate(waiting), return_counts=True)
+                return pa.record_batch([pa.array(runs.view(np.int64)), pa.array(counts)], ["run", "n"])
 
-    def add_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(1 << CELL_BITS, np.int32)
-        for lang, words in _blocks(batches):
-            for hashes, whole in run_hashes(lang, words, most_words):
-                np.add.at(counts, _cells(hashes[whole]), 1)
-        slices = np.minimum(counts, enough).astype(np.uint8).reshape(-1, per_slice)
-        for at in np.flatnonzero(slices.any(1)).tolist():
-            yield pa.record_batch([pa.array([at], pa.int32()), pa.array([slices[at].tobytes()])], ["slice", "counts"])
-
-    def add_tasks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for at, counts in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                total = np.frombuffer(counts.as_buffer(), np.uint8).astype(np.uint16) + sums.get(at, np.uint16(0))
-                sums[at] = np.minimum(total, enough).astype(np.uint8)
-        for at, total in sums.items():
-            yield pa.record_batch([pa.array([at], pa.int32()), pa.array([np.packbits(total >= enough).tobytes()])],
-                                  ["slice", "full"])
-
-    slices = texts.mapInArrow(add_runs, "slice int, counts binary").repartition("slice").mapInArrow(add_tasks, "slice int, full binary")
-    full = np.zeros(((1 << CELL_BITS) // per_slice, per_slice // 8), np.uint8)
-    for row in slices.collect():  # a bit for each cell in all
-        full[row["slice"]] = np.frombuffer(row["full"], np.uint8)
-    return full.tobytes()
+            for lang, words in _blocks(batches):
+                for length, (hashes, safe) in enumerate(_safe_runs(lang, words, FrequentRuns(told.value), known, longest), 1):
+                    if length > known:
+                        waiting.append(hashes[safe])
+                        size += len(waiting[-1])
+                if size >= RUNS_AT_ONCE:
+                    yield counted()
+                    waiting, size = [], 0
+            if size:
+                yield counted()
+
+        runs = texts.mapInArrow(count, "run bigint, n bigint").groupBy("run").agg(F.sum("n").alias("n"))
+        frequent = frequent.with_runs(runs.where(F.col("n") >= least))
+        told.destroy()
+    return frequent
 
 
 def candidate_phrases(texts: DataFrame, least: int = LEAST_COUNT, most_words: int = MOST_WORDS) -> DataFrame:
-    """``lang, phrase`` of all phrases of two words or more that may stand ``least`` times in the texts, and their parts."""
-    full = texts.sparkSession.sparkContext.broadcast(full_cells(texts, least, most_words))
+    """``lang, phrase`` of all phrases of up to ``most_words`` words that may stand ``least`` times in the texts."""
+    told = texts.sparkSession.sparkContext.broadcast(frequent_runs(texts, least, most_words).table)
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits, known = np.frombuffer(full.value, np.uint8), np.empty(0, np.uint64)
+        known = np.empty(0, np.uint64)
         for lang, words in _blocks(batches):
-            hashes, places, lengths = [], [], []
-            may: np.ndarray | None = None
-            for length, (run, whole) in enumerate(run_hashes(lang, words, most_words), 1):
-                cells = _cells(run)
-                now = whole & (bits[cells >> 3] >> (7 - (cells & 7)).astype(np.uint8) & 1).astype(bool)
-                if may is not None:
-                    now &= may[:-1] & may[1:]  # its parts without the last and without the first word
-                may = now
-                if not now.any():
-                    break
-                _, first = np.unique(run[now], return_index=True)
-                at = np.flatnonzero(now)[first]
-                hashes.append(run[at])
-                places.append(at)
-                lengths.append(np.full(len(at), length))
-            if not hashes:
-                continue
-            run, at, length = map(np.concatenate, (hashes, places, lengths))
+            runs, places, lengths = [], [], []
+            for length, (hashes, safe) in enumerate(_safe_runs(lang, words, FrequentRuns(told.value), most_words, most_words), 1):
+                found, first = np.unique(hashes[safe], return_index=True)
+                runs.append(found)
+                places.append(np.flatnonzero(safe)[first])
+                lengths.append(np.full(len(found), length))
+            run, at, length = map(np.concatenate, (runs, places, lengths))
             fresh = ~np.isin(run, known)
             known = np.concatenate((known, run[fresh]))
             at, length = at[fresh], length[fresh]
