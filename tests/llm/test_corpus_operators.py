@@ -168,7 +168,10 @@ def test_classifiers_on_held_out_documents(spark, docs):
     model = quality.fit_quality(rows, fit)
     graded = quality.score_quality(held_out, model).join(held_out, "doc_id")
     assert graded.where("(score >= 0.5) <> (quality = 1)").count() <= 2
-    assert quality.score_quality(docs, model).count() == 12
+    odd = quality.score_quality(docs, model).collect()  # null, empty and very long texts, null page data, a repeated id
+    assert len(odd) == 12 and all(0 <= value <= 1 for r in odd for value in r[1:])
+    one_kind = quality.fit_quality(rows, fit.where("quality = 1"))
+    assert one_kind is None and quality.score_quality(docs, one_kind).where("score <> 0.5").isEmpty()
     unlabelled = toxicity.fit_toxicity(rows, fit.limit(0))
     assert toxicity.score_toxicity(docs, unlabelled).where("score > 0").isEmpty()
 
