@@ -21,7 +21,7 @@ from ..operators.value_types import with_types
 from ..session import broadcast_if_small, cut_lineage, new_output_path, read_table
 from ..sinks.tables import write_findings, write_table
 from ..sources.decode import LOADED, SKIPPED, decode_records
-from ..sources.files import classify_files, list_report_files as _list_files
+from ..sources.files import classify_files, list_report_files as _list_files, with_readers
 
 STATUS_COLUMNS = ("path", "sheet_count", "status", "reason")
 
@@ -35,14 +35,6 @@ def _of_reader(files: DataFrame, reader: str) -> DataFrame:
     return classify_files(files).where(F.col("reader") == reader)
 
 
-def _reports(files: DataFrame) -> DataFrame:
-    """Files with their reader, where lock files and unsupported types have none but a reason."""
-    classified = classify_files(files)
-    reader = (F.when(F.col("is_lock_file"), F.lit("office lock file"))
-              .when(F.col("reader") == "unsupported", F.lit("unsupported file type")).otherwise(F.col("reader")))
-    return classified.withColumn("reader", reader)
-
-
 def load_records(files: DataFrame, name_form: Callable[[str], str] | None = None) -> tuple[DataFrame, DataFrame]:
     """Records of all files that load, and the status of every file; decoded once."""
     decoded = cut_lineage(decode_records(files, name_form))
@@ -62,7 +54,7 @@ def list_report_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 def file_status(files: DataFrame) -> DataFrame:
     """Per file: reader, status (loaded, skipped, failed), reason, sheet count
     and the first other path with identical bytes, if any."""
-    status = cut_lineage(decode_records(_reports(files)).where("row_number IS NULL")
+    status = cut_lineage(decode_records(with_readers(files)).where("row_number IS NULL")
                          .select(*STATUS_COLUMNS, "content_hash"))
     first = status.groupBy("content_hash").agg(F.min("path").alias("first_path"))
     return classify_files(status.join(first, "content_hash")).select(
@@ -156,7 +148,7 @@ def one_sheet_records(files: DataFrame, name_form: Callable[[str], str] | None =
     A workbook qualifies when its name ends in .xlsx (any case), is not an
     Office lock file, opens, and has exactly one sheet.
     """
-    records, status = load_records(_reports(_of_reader(files, "xlsx")), name_form)
+    records, status = load_records(with_readers(_of_reader(files, "xlsx")), name_form)
     several = (F.col("status") == LOADED) & (F.col("sheet_count") != 1)
     status = status.withColumns({
         "status": F.when(several, F.lit(SKIPPED)).otherwise(F.col("status")),
@@ -325,7 +317,7 @@ def normalize_report_folder(files: DataFrame, rules: DataFrame, out_path: str,
     which is written beside them.
     """
     known = rep.EXACT_RULES | (added_rules or {})
-    records, status = load_records(_reports(files), rep.fold_text)
+    records, status = load_records(with_readers(files), rep.fold_text)
     bound = rep.effective_rules(rules).collect()
     headers = records.where("row_number = 1").select(F.explode("names").alias("column_name")).distinct()
     _report_unknown_rules(rep.column_roles(headers, rep.effective_rules(rules), known), "normalize_report_files")
@@ -346,7 +338,7 @@ def normalize_report_files(spark: SparkSession, tables_dir: str, out_path: str |
 
 def ruled_values(files: DataFrame, rules: DataFrame, chosen: dict[str, rep.Rule]) -> DataFrame:
     """``(path, row_number, column_name, value)`` of the columns bound to the chosen rules."""
-    records = decode_records(_reports(files), rep.fold_text).where("row_number > 1")
+    records = decode_records(with_readers(files), rep.fold_text).where("row_number > 1")
     cells = rep.apply_rules(records, rep.effective_rules(rules).collect(), (chosen, ""))
     schema = "array<struct<column_name: string, cell: struct<position: int, value: string>>>"
     named = F.array(*[F.struct(F.lit(c), F.col(f"`{c}`")) for c in cells.columns[2:]]).cast(schema)
@@ -446,7 +438,7 @@ def normalize_named_files(files: DataFrame, rules: DataFrame, report_name: str,
     ``source_file=...`` folder (see :func:`chained_columns`).  Returns the
     written rows read back.
     """
-    records, status = load_records(_reports(files), str.strip)
+    records, status = load_records(with_readers(files), str.strip)
     _report_problems(status, "normalize_named_report")
     headers = records.where("row_number = 1").select("path", F.posexplode("names").alias("position", "column_name"))
     chained = rep.select_report_rules(rules)

@@ -20,7 +20,7 @@ import posixpath
 import re
 import sys
 import zipfile
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import takewhile
 from typing import NamedTuple
 from xml.etree import ElementTree
@@ -76,14 +76,14 @@ def unique_names(header: list[str | None]) -> list[str]:
     return list(names)
 
 
-def csv_records(text: str, separator: str = ",") -> Iterator[Record]:
-    """Records of delimited text; lines that are empty or only spaces don't count."""
+def csv_records(text: str | Iterable[str], separator: str = ",") -> Iterator[Record]:
+    """Records of delimited text, whole or by lines; lines that are empty or only spaces don't count."""
     csv.field_size_limit(sys.maxsize)  # a field may be as long as the file
     line = ""
 
     def lines() -> Iterator[str]:
         nonlocal line
-        for line in io.StringIO(text, newline=""):
+        for line in io.StringIO(text, newline="") if isinstance(text, str) else text:
             yield line
 
     number = 0
@@ -212,6 +212,36 @@ def _layout(records: Iterator[Record], reader: str) -> list[str]:
     return unique_names(header + [None] * (width - len(header)))
 
 
+def decode_files(files: Iterable[tuple[str, bytes | None, str, str | None, str | None]],
+                 name_form: Callable[[str], str] | None = None, last_row: int | None = None) -> Iterator[pa.RecordBatch]:
+    """Records and status of files given one by one as path, content, reader, encoding and separator."""
+    rows = _Rows()
+    for path, content, reader, encoding, separator in files:
+        content = content or b""
+        outcome = {"path": path, "content_hash": hashlib.sha256(content).hexdigest()}
+        if reader not in ("csv", "xlsx"):
+            yield from rows.add(**outcome, status=SKIPPED, reason=reader)
+            continue
+        try:
+            read, outcome["sheet_count"] = _opened(content, reader, encoding, separator)
+
+            def records(read=read) -> Iterator[Record]:
+                return takewhile(lambda r: last_row is None or r.number <= last_row, read())
+
+            names = _layout(records(), reader)
+        except Exception as err:  # damaged files raise errors of many kinds; none may stop the others
+            yield from rows.add(**outcome, status=FAILED, reason=f"{type(err).__name__}: {err}"[:300])
+            continue
+        if name_form:
+            names = [name_form(name) for name in names]
+        for number, cells, text_cells in records():
+            yield from rows.add(path=path, row_number=number, names=names, text_cells=text_cells,
+                                cells=cells + [None] * (len(names) - len(cells)),
+                                sheet_count=outcome.get("sheet_count"))
+        yield from rows.add(**outcome, status=LOADED)
+    yield from rows.flush()
+
+
 def decode_records(files: DataFrame, name_form: Callable[[str], str] | None = None,
                    last_row: int | None = None) -> DataFrame:
     """Records and status of report files, as ``RECORD_SCHEMA``.
@@ -227,33 +257,8 @@ def decode_records(files: DataFrame, name_form: Callable[[str], str] | None = No
     checked.  Files are decoded where they were read, without a shuffle.
     """
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = _Rows()
-        for batch in batches:
-            for i in range(batch.num_rows):
-                path, content, reader, encoding, separator = (column[i].as_py() for column in batch.columns)
-                content = content or b""
-                outcome = {"path": path, "content_hash": hashlib.sha256(content).hexdigest()}
-                if reader not in ("csv", "xlsx"):
-                    yield from rows.add(**outcome, status=SKIPPED, reason=reader)
-                    continue
-                try:
-                    read, outcome["sheet_count"] = _opened(content, reader, encoding, separator)
-
-                    def records() -> Iterator[Record]:
-                        return takewhile(lambda r: last_row is None or r.number <= last_row, read())
-
-                    names = _layout(records(), reader)
-                except Exception as err:  # damaged files raise errors of many kinds; none may stop the others
-                    yield from rows.add(**outcome, status=FAILED, reason=f"{type(err).__name__}: {err}"[:300])
-                    continue
-                if name_form:
-                    names = [name_form(name) for name in names]
-                for number, cells, text_cells in records():
-                    yield from rows.add(path=path, row_number=number, names=names, text_cells=text_cells,
-                                        cells=cells + [None] * (len(names) - len(cells)),
-                                        sheet_count=outcome.get("sheet_count"))
-                yield from rows.add(**outcome, status=LOADED)
-        yield from rows.flush()
+        return decode_files((tuple(column[i].as_py() for column in batch.columns)
+                             for batch in batches for i in range(batch.num_rows)), name_form, last_row)
 
     options = [F.col(c) if c in files.columns else F.lit(None).cast("string").alias(c)
                for c in ("encoding", "separator")]
