@@ -37,7 +37,11 @@ ROUNDS = 4
 SHARE_PER_ROUND = 0.1
 CONFIDENCE = 0.9
 
-PENALTY = 1e-5
+#: Features are stored as whole numbers up to 127, which stands for a tenth of all byte pairs or more.
+LEVELS = 127
+LARGEST_SHARE = 0.1
+
+PENALTY = 1.0
 
 #: Outputs are counted to this step, up to this size; a label of 1 stands for an output of 1, a label of 0 for -1.
 OUTPUT_STEP = 0.02
@@ -47,14 +51,15 @@ _log = logging.getLogger(__name__)
 
 
 def text_features(text: str) -> np.ndarray:
-    """Square roots of the frequencies of adjacent byte pairs, in hashed slots."""
+    """Levels of the square roots of the frequencies of adjacent byte pairs, in hashed slots."""
     raw = np.frombuffer(text.encode(), np.uint8).astype(np.uint32)
     slots = ((raw[:-1] * 256 + raw[1:]) * np.uint32(2654435761)) >> np.uint32(23)
-    return np.sqrt(np.bincount(slots, minlength=TEXT_FEATURES) / max(1, len(slots))).astype(np.float32)
+    shares = np.bincount(slots, minlength=TEXT_FEATURES) / (max(1, len(slots)) * LARGEST_SHARE)
+    return np.rint(LEVELS * np.sqrt(np.minimum(shares, 1))).astype(np.int8)
 
 
 def _text_view() -> Column:
-    @F.pandas_udf("array<float>")
+    @F.pandas_udf("array<tinyint>")
     def view(texts: pd.Series) -> pd.Series:
         return texts.map(text_features)
 
@@ -65,7 +70,8 @@ def _page_view() -> Column:
     """Slots for the source, the language and the order of magnitude of the length."""
     size = F.when(F.col("n_chars") >= 1, F.least(F.lit(46), F.floor(2 * F.log2("n_chars"))) + 1).otherwise(0)
     slots = F.array(F.crc32(F.coalesce("source", F.lit(""))) % 64, 64 + F.crc32(F.coalesce("lang", F.lit(""))) % 16, 80 + size)
-    return F.transform(F.sequence(F.lit(0), F.lit(PAGE_FEATURES - 1)), lambda slot: F.array_contains(slots, slot.cast("bigint")).cast("float"))
+    return F.transform(F.sequence(F.lit(0), F.lit(PAGE_FEATURES - 1)),
+                       lambda slot: F.when(F.array_contains(slots, slot.cast("bigint")), LEVELS).otherwise(0).cast("tinyint"))
 
 
 def _with_views(docs: DataFrame) -> DataFrame:
