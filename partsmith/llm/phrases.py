@@ -23,6 +23,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -41,12 +42,24 @@ NO_LANGUAGE = "und"
 #: Binary digits of a bit's number in the table of frequent runs.
 TABLE_BITS = 26
 
+#: Binary digits of the hashes by which runs are counted.  Runs that share them may pass as frequent, but none is lost.
+COUNTED_BITS = 36
+
+#: The first binary digits of a hash name its share; each share is added up by itself.
+SHARE_BITS = 12
+
+#: One of so many texts is searched first for the candidates; the others add what is missing.
+FIRST_TEXTS = 16
+
 #: Runs that a task counts together before it passes the counts on.
 RUNS_AT_ONCE = 1 << 22
 
 #: Candidates in the tries that the tasks hold at once; more are counted in further passes.
 CANDIDATES_AT_ONCE = 2_000_000
 
+#: Counts of neighbouring phrases that a task passes on together.
+COUNTS_PER_ROW = 4096
+
 #: Bytes of text looked at together; a longer text is taken whole.
 BLOCK_BYTES = 1_000_000
 
@@ -118,19 +131,51 @@ def run_hashes(lang: str, words: Words, most_words: int = MOST_WORDS) -> Iterato
         yield hashes ^ (hashes >> np.uint64(29)), pieces[length - 1:] == pieces[:runs]
 
 
+def _packed(numbers: np.ndarray) -> bytes:
+    """Numbers below 2**32 with their lowest bytes first, then the next ones, so that the many zeros compress well."""
+    return numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(4, -1).T).view("<u4").ravel().astype(np.int64)
+
+
+def pack_counts(hashes: np.ndarray, least: int) -> pa.RecordBatch:
+    """How often each hash occurs, up to ``least``: a row per share of the hashes, with sorted hashes stored as gaps."""
+    runs, counts = np.unique(hashes >> np.uint64(64 - COUNTED_BITS), return_counts=True)
+    runs, inside = runs.astype(np.int64), COUNTED_BITS - SHARE_BITS
+    share = runs >> inside
+    first = np.flatnonzero(np.diff(share, prepend=-1))
+    gaps = np.diff(runs, prepend=0)
+    gaps[first] = runs[first] & ((1 << inside) - 1)
+    counts, spans = np.minimum(counts, least), list(zip(first.tolist(), [*first[1:].tolist(), len(runs)], strict=True))
+    return pa.record_batch([pa.array(share[first], pa.int32()), pa.array([_packed(gaps[i:j]) for i, j in spans], pa.binary()),
+                            pa.array([_packed(counts[i:j]) for i, j in spans], pa.binary())], ["share", "gaps", "counts"])
+
+
+def frequent_bits(counted: pa.Table, least: int) -> pa.Table:
+    """``share, bits``: the part of the table of frequent runs that one share of the hashes fills."""
+    runs = np.concatenate([np.cumsum(_unpacked(gaps)) for gaps in counted["gaps"].to_pylist()])
+    runs, place = np.unique(runs, return_inverse=True)
+    often = np.bincount(place, np.concatenate([_unpacked(counts) for counts in counted["counts"].to_pylist()])) >= least
+    bits = np.zeros(1 << TABLE_BITS - SHARE_BITS, bool)
+    bits[runs[often] >> COUNTED_BITS - TABLE_BITS] = True
+    kept = slice(0, int(often.any()))
+    return pa.table({"share": counted["share"][kept], "bits": pa.array([np.packbits(bits, bitorder="little").tobytes()][kept], pa.binary())})
+
+
 class FrequentRuns:
     """A table of bits with one set for the hash of every frequent run of words."""
 
     def __init__(self, table: np.ndarray | None = None) -> None:
         self.table = np.zeros(1 << TABLE_BITS - 6, np.uint64) if table is None else table
 
-    def with_runs(self, hashes: DataFrame) -> FrequentRuns:
-        """The table with the ``run`` hashes of a DataFrame added; at most one row per 64 bits reaches the driver."""
-        bit = F.shiftrightunsigned("run", 64 - TABLE_BITS)
-        words = (hashes.groupBy(F.shiftright(bit, 6).alias("word"))
-                 .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), (bit % 64).cast("int"))).alias("bits")).toPandas())
+    def with_bits(self, found: DataFrame) -> FrequentRuns:
+        """The table with the ``share, bits`` of a DataFrame added; together they are no larger than the table."""
         table = self.table.copy()
-        table[words["word"].to_numpy(np.int64)] |= words["bits"].to_numpy(np.int64).view(np.uint64)
+        by_share = table.reshape(1 << SHARE_BITS, -1)
+        for share, bits in found.toPandas().itertuples(index=False):
+            by_share[share] |= np.frombuffer(bits, np.uint64)
         return FrequentRuns(table)
 
     def may_hold(self, hashes: np.ndarray) -> np.ndarray:
@@ -167,51 +212,61 @@ def frequent_runs(texts: DataFrame, least: int, most_words: int) -> FrequentRuns
 
         def count(batches: Iterator[pa.RecordBatch], told=told, known=known, longest=longest) -> Iterator[pa.RecordBatch]:
             waiting, size = [], 0
-
-            def counted() -> pa.RecordBatch:
-                runs, counts = np.unique(np.concatenate(waiting), return_counts=True)
-                return pa.record_batch([pa.array(runs.view(np.int64)), pa.array(counts)], ["run", "n"])
-
             for lang, words in _blocks(batches):
                 for length, (hashes, safe) in enumerate(_safe_runs(lang, words, FrequentRuns(told.value), known, longest), 1):
                     if length > known:
                         waiting.append(hashes[safe])
                         size += len(waiting[-1])
                 if size >= RUNS_AT_ONCE:
-                    yield counted()
+                    yield pack_counts(np.concatenate(waiting), least)
                     waiting, size = [], 0
             if size:
-                yield counted()
+                yield pack_counts(np.concatenate(waiting), least)
 
-        runs = texts.mapInArrow(count, "run bigint, n bigint").groupBy("run").agg(F.sum("n").alias("n"))
-        frequent = frequent.with_runs(runs.where(F.col("n") >= least))
+        counted = texts.mapInArrow(count, "share int, gaps binary, counts binary")
+        frequent = frequent.with_bits(counted.groupBy("share").applyInArrow(lambda rows: frequent_bits(rows, least), "share int, bits binary"))
         told.destroy()
     return frequent
 
 
-def candidate_phrases(texts: DataFrame, least: int = LEAST_COUNT, most_words: int = MOST_WORDS) -> DataFrame:
-    """``lang, phrase`` of all phrases of up to ``most_words`` words that may stand ``least`` times in the texts."""
-    told = texts.sparkSession.sparkContext.broadcast(frequent_runs(texts, least, most_words).table)
+def _find_phrases(texts: DataFrame, frequent: Broadcast, most_words: int, known: np.ndarray) -> DataFrame:
+    """``run, lang, phrase`` of the runs that may be frequent and whose hashes are not among the sorted ``known``."""
+    told = texts.sparkSession.sparkContext.broadcast(known)
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = np.empty(0, np.uint64)
+        sent = np.empty(0, np.uint64)
         for lang, words in _blocks(batches):
             runs, places, lengths = [], [], []
-            for length, (hashes, safe) in enumerate(_safe_runs(lang, words, FrequentRuns(told.value), most_words, most_words), 1):
+            for length, (hashes, safe) in enumerate(_safe_runs(lang, words, FrequentRuns(frequent.value), most_words, most_words), 1):
                 found, first = np.unique(hashes[safe], return_index=True)
-                runs.append(found)
-                places.append(np.flatnonzero(safe)[first])
-                lengths.append(np.full(len(found), length))
+                fresh = np.searchsorted(told.value, found, "right") == np.searchsorted(told.value, found)
+                runs.append(found[fresh])
+                places.append(np.flatnonzero(safe)[first[fresh]])
+                lengths.append(np.full(len(runs[-1]), length))
             run, at, length = map(np.concatenate, (runs, places, lengths))
-            fresh = ~np.isin(run, known)
-            known = np.concatenate((known, run[fresh]))
-            at, length = at[fresh], length[fresh]
+            fresh = ~np.isin(run, sent)
+            run, at, length = run[fresh], at[fresh], length[fresh]
+            sent = np.concatenate((sent, run))
             text = words.text.tobytes()
             phrases = [text[a:b] for a, b in zip(words.starts[at].tolist(), words.ends[at + length - 1].tolist(), strict=True)]
-            yield pa.record_batch([pa.array([lang] * len(phrases), pa.string()), pa.array(phrases, pa.binary()).cast(pa.string())],
-                                  ["lang", "phrase"])
+            yield pa.record_batch([pa.array(run.view(np.int64)), pa.array([lang] * len(phrases), pa.string()),
+                                   pa.array(phrases, pa.binary()).cast(pa.string())], ["run", "lang", "phrase"])
 
-    return texts.mapInArrow(find, "lang string, phrase string").distinct()
+    return texts.mapInArrow(find, "run bigint, lang string, phrase string").distinct()
+
+
+def candidate_phrases(texts: DataFrame, least: int = LEAST_COUNT, most_words: int = MOST_WORDS) -> DataFrame:
+    """``lang, phrase`` of all phrases of up to ``most_words`` words that may stand ``least`` times in the texts.
+
+    A frequent phrase is nearly always found in a few of the texts already.
+    So these are searched first, and the tasks that then search all texts
+    only send what is still missing, not each the same phrases.
+    """
+    frequent = texts.sparkSession.sparkContext.broadcast(frequent_runs(texts, least, most_words).table)
+    few = texts.where(F.pmod(F.xxhash64("text"), F.lit(FIRST_TEXTS)) == 0)
+    first = materialize(_find_phrases(few, frequent, most_words, np.empty(0, np.uint64)), "first_phrases")
+    known = np.sort(first.select("run").toPandas()["run"].to_numpy(np.int64).view(np.uint64))
+    return first.unionByName(_find_phrases(texts, frequent, most_words, known)).select("lang", "phrase").distinct()
 
 
 def count_phrases(texts: DataFrame, phrases: DataFrame, at_once: int = CANDIDATES_AT_ONCE) -> DataFrame:
@@ -226,10 +281,9 @@ def count_phrases(texts: DataFrame, phrases: DataFrame, at_once: int = CANDIDATE
     context, counted = texts.sparkSession.sparkContext, []
     for number in range(passes):
         part = phrases.where(F.pmod(F.xxhash64("phrase"), F.lit(passes)) == number)
-        by_lang: dict[str, list[bytes]] = {}
-        for lang, phrase in part.toLocalIterator():
-            by_lang.setdefault(lang, []).append(phrase.encode())
-        tries = context.broadcast({lang: (strings := sorted(found), double_array.build(strings)) for lang, found in by_lang.items()})
+        found = part.select("lang", F.col("phrase").cast("binary")).toArrow()
+        by_lang = {lang: sorted(found["phrase"].filter(pc.equal(found["lang"], lang)).to_pylist()) for lang in found["lang"].unique().to_pylist()}
+        tries = context.broadcast({lang: (strings, double_array.build(strings)) for lang, strings in by_lang.items()})
 
         def walk(batches: Iterator[pa.RecordBatch], tries=tries, first=number == 0) -> Iterator[pa.RecordBatch]:
             counts, words_in = {}, {}
@@ -240,15 +294,23 @@ def count_phrases(texts: DataFrame, phrases: DataFrame, at_once: int = CANDIDATE
                     is_end = np.zeros(len(words.text), bool)
                     is_end[words.ends] = True
                     counts[lang] = counts.get(lang, 0) + trie.count(words.text, words.starts, is_end, len(strings))
-            for lang, found in counts.items():
-                at = np.flatnonzero(found)
-                strings = pa.array(tries.value[lang][0], pa.binary()).take(pa.array(at)).cast(pa.string())
-                yield pa.record_batch([pa.array([lang] * len(at), pa.string()), strings, pa.array(found[at])], ["lang", "phrase", "n"])
-            if first and words_in:
-                yield pa.record_batch([pa.array(list(words_in), pa.string()), pa.nulls(len(words_in), pa.string()),
-                                       pa.array(list(words_in.values()), pa.int64())], ["lang", "phrase", "n"])
-
-        sums = texts.mapInArrow(walk, "lang string, phrase string, n bigint").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+            totals = {(lang, -1): np.array([n]) for lang, n in words_in.items() if first}
+            shares = totals | {(lang, i): found[i * COUNTS_PER_ROW:][:COUNTS_PER_ROW] for lang, found in counts.items()
+                               for i in range(-(-len(found) // COUNTS_PER_ROW))}
+            if shares:
+                langs, parts = zip(*shares, strict=True)
+                yield pa.record_batch([pa.array(langs, pa.string()), pa.array(parts, pa.int32()),
+                                       pa.array(map(_packed, shares.values()), pa.binary())], ["lang", "part", "counts"])
+
+        def add_up(rows: pa.Table) -> pa.Table:
+            lang, part = rows["lang"][0].as_py(), rows["part"][0].as_py()
+            n = sum(_unpacked(counts) for counts in rows["counts"].to_pylist())
+            at = np.flatnonzero(n) if part >= 0 else np.arange(1)
+            found = [tries.value[lang][0][i].decode() if part >= 0 else None for i in (at + part * COUNTS_PER_ROW).tolist()]
+            return pa.table([pa.array([lang] * len(at), pa.string()), pa.array(found, pa.string()), pa.array(n[at])], ["lang", "phrase", "n"])
+
+        sums = (texts.mapInArrow(walk, "lang string, part int, counts binary")
+                .groupBy("lang", "part").applyInArrow(add_up, "lang string, phrase string, n bigint"))
         counted.append(materialize(sums, "phrase_counts"))
         tries.destroy()
     return functools.reduce(DataFrame.unionByName, counted)

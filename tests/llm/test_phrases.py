@@ -5,6 +5,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from partsmith.llm import double_array, phrases
@@ -58,6 +59,25 @@ def test_collocations_equal_plain_counts(spark, at_once):
     assert phrases.find_collocations(docs.where("n = 0")).isEmpty()
 
 
+def test_few_rows_hold_the_counts_and_each_phrase_is_sent_by_few_tasks(spark):
+    hashes = np.random.default_rng(3).integers(0, 1 << 63, 300_000, np.uint64) << np.uint64(1)
+    often = np.repeat(hashes[:50], 3)
+    packed = [phrases.pack_counts(part, 4) for part in (hashes, often[:80], often[80:])]
+    assert packed[0].num_rows == 1 << phrases.SHARE_BITS
+    rows = spark.createDataFrame(pa.Table.from_batches(packed))
+    found = phrases.FrequentRuns().with_bits(
+        rows.groupBy("share").applyInArrow(lambda t: phrases.frequent_bits(t, 4), "share int, bits binary"))
+    assert found.may_hold(hashes[:50]).all() and found.may_hold(hashes[50:]).sum() < 10
+
+    words = [f"w{i}" for i in range(40)]
+    docs = [("en", " ".join(random.Random(i).sample(words, 40)) + f" {i}") for i in range(800)]
+    texts = spark.createDataFrame(docs, "lang string, text string").repartition(20)
+    told = spark.sparkContext.broadcast(phrases.frequent_runs(texts, 100, 1).table)
+    first = phrases._find_phrases(texts.where("pmod(xxhash64(text), 16) = 0"), told, 1, np.empty(0, np.uint64)).toPandas()
+    assert len(first) == 40
+    assert phrases._find_phrases(texts, told, 1, np.sort(first["run"].to_numpy().view(np.uint64))).isEmpty()
+
+
 def test_query_equals_plain_counts(spark, small_tables):
     rows = [tuple(r) for r in spark.read.parquet(f"{small_tables}/documents.parquet").select("lang", "text").collect()]
     got = sorted(map(tuple, phrases.phrase_collocations(spark, small_tables).collect()))
