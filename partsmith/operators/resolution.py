@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.numbers import whole_part, zero_pad
+from ..session import large
 
 MAPPED = "cross_reference"
 UNMAPPED = "unmapped"
@@ -74,7 +75,7 @@ def elect_parent(data: DataFrame, groups: DataFrame, *, id_col: str = "cifa_numb
     best_per_id = (data.groupBy(F.col(id_col).alias("__id"))
                    .agg(F.max(rank).alias("__rank")))
     members = groups.select(group_col, F.col(member_col).alias("__member")).distinct()
-    ranked = members.join(best_per_id, members["__member"].eqNullSafe(best_per_id["__id"]))
+    ranked = members.join(large(best_per_id), members["__member"].eqNullSafe(best_per_id["__id"]))
     return (ranked.groupBy(group_col)
             .agg(F.max_by("__id", "__rank").alias("parent_id")))
 
@@ -87,7 +88,7 @@ def parent_mapping(groups: DataFrame, parents: DataFrame, *, group_col: str = "g
     ``group_col``).  Chains are not flattened.  Returns ``(child, parent)``.
     """
     edges = (groups.select(group_col, member_col).distinct()
-             .join(parents, group_col)
+             .join(large(parents), group_col)
              .where(~F.col(member_col).eqNullSafe(F.col("parent_id"))))
     return (edges.groupBy(F.col(member_col).alias("child"))
             .agg(F.max_by("parent_id", group_col).alias("parent")))
@@ -101,7 +102,7 @@ def apply_cross_references(data: DataFrame, mapping: DataFrame, *, id_col: str =
     ``keep_existing`` is set.
     """
     m = mapping.select(F.col("child").alias("__child"), F.col("parent").alias("__parent"))
-    joined = data.join(m, data[id_col].eqNullSafe(m["__child"]), "left")
+    joined = data.join(large(m), data[id_col].eqNullSafe(m["__child"]), "left")
     new_ref = (F.coalesce(F.col("__parent"), F.col("cross_reference")) if keep_existing
                else F.col("__parent"))
     return joined.withColumn("cross_reference", new_ref).drop("__child", "__parent")
