@@ -12,7 +12,7 @@ from ..functions.text import clean_part_number, strip
 from ..operators.catalog import drop_inactive
 from ..operators.hierarchy import resolve_roots
 from ..operators.similarity_join import ratio_pairs
-from ..session import cut_lineage, read_table
+from ..session import cut_lineage, large, read_table
 from .matching import THRESHOLD
 from .resolution import catalog_parent_mapping
 
@@ -40,16 +40,16 @@ def items_of_models(models: DataFrame, catalog: DataFrame, threshold: float = TH
 
     named = models.withColumn("clean", clean_part_number("mfg_model")).where(strip(F.col("clean")) != "")
     exact, clean, similar = best_of("mfg_part_number"), best_of("clean"), best_of("sorted")
-    found = cut_lineage(named.join(exact, F.col("mfg_model") == F.col("mfg_part_number_key"), "left")
-                        .join(clean, F.col("clean") == F.col("clean_key"), "left")
+    found = cut_lineage(named.join(large(exact), F.col("mfg_model") == F.col("mfg_part_number_key"), "left")
+                        .join(large(clean), F.col("clean") == F.col("clean_key"), "left")
                         .select("mfg_model", token_sort_key("clean").alias("a"),
                                 F.when(F.col("mfg_part_number_item").isNotNull(), "exact").when(F.col("clean_item").isNotNull(), "clean")
                                 .alias("match_way"), F.coalesce("mfg_part_number_item", "clean_item").alias("item")))
     left = found.where("item IS NULL").select("mfg_model", "a")
     pairs = ratio_pairs(left.select("a").distinct(), similar.select(F.col("sorted_key").alias("b")), threshold)
-    closest = (pairs.join(similar, F.col("b") == F.col("sorted_key"))
+    closest = (pairs.join(large(similar), F.col("b") == F.col("sorted_key"))
                .groupBy("a").agg(F.max(F.struct("score", F.col("sorted_item").alias("item"))).alias("best")))
-    alike = left.join(closest, "a").select("mfg_model", F.lit("similar").alias("match_way"), "best.item")
+    alike = left.join(large(closest), "a").select("mfg_model", F.lit("similar").alias("match_way"), "best.item")
     return (found.where("item IS NOT NULL").select("mfg_model", "match_way", "item").unionByName(alike)
             .select("mfg_model", "match_way", (-F.col("item.minus_ord")).alias("catalog_row_ord"), "item.cifa_number"))
 
@@ -58,7 +58,7 @@ def identify_items(lines: DataFrame, catalog: DataFrame) -> DataFrame:
     """``lines`` with ``match_way, catalog_row_ord, cifa_number``; ``match_way`` is ``none`` without an item."""
     models = lines.where("mfg_model IS NOT NULL").select("mfg_model").distinct()
     matched = cut_lineage(items_of_models(models, catalog))
-    return lines.join(matched, "mfg_model", "left").select(
+    return lines.join(large(matched), "mfg_model", "left").select(
         *lines.columns, F.coalesce("match_way", F.lit("none")).alias("match_way"), "catalog_row_ord", "cifa_number")
 
 
@@ -80,7 +80,7 @@ def totals_by_parent(lines: DataFrame, parents: DataFrame) -> DataFrame:
                 .groupBy("cifa_number").agg(F.count(F.lit(1)).alias("lines"), F.sum("quantity").alias("quantity"), F.sum("cost").alias("cost")))
     roots = (resolve_roots(parents.withColumn("nth", F.lit(1)), "child", "parent", "nth")
              .select(F.col("cifa").alias("cifa_number"), "root_cifa"))
-    return (per_item.join(roots, "cifa_number", "left")
+    return (per_item.join(large(roots), "cifa_number", "left")
             .groupBy(F.coalesce("root_cifa", "cifa_number").alias("parent_item"))
             .agg(F.sum("lines").alias("line_count"), F.count("cifa_number").alias("item_count"),
                  F.sum("quantity").cast("decimal(38,0)").alias("total_quantity"), F.sum("cost").alias("total_cost")))

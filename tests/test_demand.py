@@ -76,3 +76,10 @@ def test_parent_totals_cover_all_lines(spark, data_dir):
     tables = f"{data_dir}/sf0.001"
     totals = demand.demand_by_parent_item(spark, tables).collect()
     assert sum(r.line_count for r in totals) == read_table(spark, tables, "demand_lines").select("line_id").distinct().count()
+
+
+def test_items_are_joined_without_broadcasts(spark, small_tables, capsys):
+    models = read_table(spark, small_tables, "demand_lines").where("mfg_model IS NOT NULL").select("mfg_model").distinct()
+    demand.items_of_models(models, read_table(spark, small_tables, "catalog_items")).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
